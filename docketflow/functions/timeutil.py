@@ -46,7 +46,7 @@ def local_wall_clock(instant: Column | str, zone: str = COURT_ZONE) -> Column:
     ``convert_timezone`` without a source zone reads the instant itself, so the
     result does not depend on ``spark.sql.session.timeZone``.
     """
-    return F.convert_timezone(F.lit(zone), _c(instant))
+    return F.convert_timezone(None, F.lit(zone), _c(instant))
 
 
 def local_date(instant: Column | str, zone: str = COURT_ZONE) -> Column:
