@@ -269,13 +269,19 @@ def message_local_dates(t: Tables) -> DataFrame:
     )
 
 
-def approx_distinct_recipients_daily(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Messages per court-local send date and a HyperLogLog++ estimate of distinct numbers."""
+def approx_distinct_recipients_daily(t: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Messages per court-local send date and an HLL sketch estimate of distinct numbers.
+
+    DataSketches HLL keeps small sets in exact list and set modes and switches
+    to a 2^lg_config_k-bucket sketch (about 0.8% standard error at 14) for
+    large days; the per-day sketches are mergeable, so longer periods can be
+    rolled up from stored daily sketches without rescanning sends.
+    """
     return (
         t.sent_messages.groupBy(local_date("SentAt").alias("SendDate"))
         .agg(
             F.count(F.lit(1)).alias("Messages"),
-            F.approx_count_distinct("ToNumber", rsd).cast("double").alias("ApproxRecipients"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("ToNumber", lg_config_k)).cast("double").alias("ApproxRecipients"),
         )
     )
 

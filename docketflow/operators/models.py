@@ -18,11 +18,12 @@ import unicodedata
 
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docketflow.functions.phones import area_code
 from docketflow.functions.timeutil import local_wall_clock
@@ -98,14 +99,16 @@ def delivery_failure_scores(t: Tables, holdout_every: int = HOLDOUT_EVERY) -> Da
     assembler = VectorAssembler(
         inputCols=["Lang_v", "Weekday_v", "Hour", "Repeat", "NumberRate", "AreaRate", "LangRate"], outputCol="features"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="Label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="Label", maxIter=20, regParam=0.001)
+    # Reused by fitting and scoring; recomputable from lineage if an executor is lost.
+    feats = feats.persist()
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(feats.where("__train"))
     return model.transform(feats).select(
         "MessageID", vector_to_array("probability")[1].cast("double").alias("FailureProbability")
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalized_text(body: pd.Series) -> pd.Series:
     """Compatibility-normalised, trimmed, lower-cased text (full-width letters fold to ASCII)."""
     return body.map(lambda b: "" if b is None else unicodedata.normalize("NFKC", b).strip().lower())
@@ -123,14 +126,17 @@ def reply_intents(replies: DataFrame, holdout_every: int = HOLDOUT_EVERY) -> Dat
     r = r.withColumn("Words", F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit("<empty>"))))
     r = r.withColumn("Whole", F.array(F.concat(F.lit("="), F.col("Text"))))
     bigrams = NGram(n=2, inputCol="Words", outputCol="Bigrams")
-    r = bigrams.transform(r).withColumn("Terms", F.concat("Words", "Bigrams", "Whole"))
+    r = bigrams.transform(r).withColumn("Terms", F.concat("Words", "Bigrams", "Whole")).select(
+        "ReplyID", "IntentLabel", "Terms"
+    )
+    # Reused by every optimiser pass and by scoring; recomputable from lineage if an executor is lost.
+    r = r.persist()
     train = r.where(F.col("IntentLabel").isin(*INTENTS) & _in_training("ReplyID", holdout_every))
     label_index = StringIndexer(inputCol="IntentLabel", outputCol="label").fit(train)
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="Terms", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=100, regParam=0.01),
+            HashingTF(inputCol="Terms", outputCol="tf", numFeatures=1 << 16),
+            NaiveBayes(featuresCol="tf", labelCol="label", smoothing=0.5, modelType="multinomial"),
             IndexToString(inputCol="prediction", outputCol="Intent", labels=label_index.labels),
         ]
     )
