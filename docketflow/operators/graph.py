@@ -30,27 +30,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         F.col("node").isNotNull() & F.col("hub").isNotNull()
     ).distinct()
     edges = cut_lineage(edges.join(nodes, "node", "left_semi"))
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_rounds):
         hub_min = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         node_min = edges.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("via_hub"))
         step = labels.join(node_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("via_hub", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("via_hub", "label")).alias("label")
         )
         parent = step.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
         jumped = step.join(parent, step["label"] == parent["p"], "left").select(
-            "node", F.least("label", F.coalesce("plabel", "label")).alias("label")
+            "node", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
         )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        # The change flag is computed with the new labels, so one checkpoint per round
+        # serves both the next round and the convergence test.
+        jumped = cut_lineage(jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old"))
+        labels = jumped.select("node", "label")
+        if jumped.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
