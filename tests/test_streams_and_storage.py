@@ -187,3 +187,21 @@ def test_daily_run_publishes_once_and_resumes(spark, scratch):
     assert_same(
         got, duck(path), reminders.CLEAN_REMINDER_BACKFILL_SQL.format(first_day="2026-03-02", last_day="2026-03-08")
     )
+
+
+def test_suppressed_reminders_match_python(spark):
+    from docketflow.operators import suppression
+
+    path = table_dir("sf0.1")
+    t = load_tables(spark, path)
+    day = dt.date(2026, 3, 2)
+    start = dt.datetime(2026, 3, 2, 5, 0, tzinfo=dt.timezone.utc)
+    rows = [r for r in pq.read_table(f"{path}/inbound_replies.parquet").to_pylist() if r["ReceivedAt"] < start]
+    opted = {k: (at, rid) for k, at, rid in _py_opt_out(rows)}
+    clean = reminders.clean_reminder_list(t, day).collect()
+    want = [
+        (r.CaseID, r.CasePartyID, r.CaseNumber, r.EventDateTime, r.PhoneE164, *opted[r.PhoneE164])
+        for r in clean if r.PhoneE164 in opted
+    ]
+    got = suppression.suppressed_reminders(t, day).collect()
+    assert norm_rows(got) == norm_rows(want)
