@@ -3,8 +3,8 @@
 ``hearing_coverage_report`` explains every hearing's outcome for a run date.
 Only hearings inside the due window need the case, link and phone lookups, so
 the per-case outcome is computed for those cases alone (a set bounded by one
-day's hearings) and attached to the whole fact table with one join on CaseID;
-the fact table itself is never shuffled through the phone joins.
+day's hearings) and joined to the due hearings; every other hearing takes
+'outside_window' in a join-free branch, so the fact table is never shuffled.
 """
 
 from __future__ import annotations
@@ -24,10 +24,6 @@ from docketflow.sources.tables import Tables, load_tables
 COVERAGE_REASONS = ["no_defendant_link", "no_phone", "no_accepted_phone_type", "only_invalid_numbers", "reachable"]
 
 
-def _in_range(ts: F.Column, first: dt.date, last_exclusive: dt.date) -> F.Column:
-    return F.coalesce((ts >= day_start(first)) & (ts < day_start(last_exclusive)), F.lit(False))
-
-
 def party_phone_flags(phones: DataFrame) -> DataFrame:
     """Per party: any entry, any strictly accepted type, any accepted valid number."""
     accepted = F.coalesce(is_strict_type("PhoneType"), F.lit(False))
@@ -42,10 +38,11 @@ def hearing_coverage_report(t: Tables, as_of: dt.date | str | None = None, lead_
     """One row per hearing: CaseEventID, CaseID and the first reason that applies."""
     day = as_date(as_of)
     lo = day + dt.timedelta(days=lead_days)
-    hearings = t.case_hearings.select(
-        "CaseEventID", "CaseID", _in_range(F.col("CaseStartDateTime"), lo, lo + dt.timedelta(days=1)).alias("Due")
-    )
-    due_cases = hearings.where("Due").select("CaseID").distinct()
+    ts = F.col("CaseStartDateTime")
+    # The bare range reaches the Parquet scan; NULL start times fall outside.
+    in_window = (ts >= day_start(lo)) & (ts < day_start(lo + dt.timedelta(days=1)))
+    due_hearings = t.case_hearings.where(in_window).select("CaseEventID", "CaseID")
+    due_cases = due_hearings.select("CaseID").distinct()
     cases = t.cases.select("CaseID", "FirstDefendantID").join(due_cases, "CaseID", "left_semi").distinct()
     links = t.case_parties.select(F.col("CaseID").alias("LinkCaseID"), F.col("PartyID").alias("LinkPartyID")).distinct()
     flags = party_phone_flags(
@@ -71,14 +68,19 @@ def hearing_coverage_report(t: Tables, as_of: dt.date | str | None = None, lead_
         .agg(F.max("Rank").alias("Rank"))
     )
     reasons = F.array(*[F.lit(r) for r in COVERAGE_REASONS])
-    return hearings.join(ranked, "CaseID", "left").select(
+    # Only due hearings are joined; the rest of the fact table passes through
+    # with its reason and is never shuffled.
+    due = due_hearings.join(ranked, "CaseID", "left").select(
         "CaseEventID",
         "CaseID",
-        F.when(~F.col("Due"), F.lit("outside_window"))
-        .when(F.col("Rank").isNull(), F.lit("no_defendant_link"))
+        F.when(F.col("Rank").isNull(), F.lit("no_defendant_link"))
         .otherwise(F.element_at(reasons, (F.col("Rank") + 1).cast("int")))
         .alias("Reason"),
     )
+    outside = t.case_hearings.where(~F.coalesce(in_window, F.lit(False))).select(
+        "CaseEventID", "CaseID", F.lit("outside_window").alias("Reason")
+    )
+    return due.unionByName(outside)
 
 
 def unreachable_defendants(t: Tables, as_of: dt.date | str | None = None, horizon_days: int = 14) -> DataFrame:

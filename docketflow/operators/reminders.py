@@ -112,6 +112,16 @@ def textable_numbers(phones: DataFrame) -> DataFrame:
     )
 
 
+def _phones_of(phones: DataFrame, linked: DataFrame) -> DataFrame:
+    """Phone entries of the parties in ``linked`` only.
+
+    Parsing and collapsing numbers shuffles the entries, so they are first cut
+    down to the due first defendants with a semi-join (broadcast when that set
+    is small, as one day's reminders are).
+    """
+    return phones.join(linked.select("PartyID").distinct(), "PartyID", "left_semi")
+
+
 def upcoming_hearing_reminders(t: Tables, as_of: dt.date | str | None = None, lead_days: int = LEAD_DAYS, ordered: bool = True) -> DataFrame:
     """The reminder list for one run date (defaults to today in court time)."""
     day = as_date(as_of)
@@ -139,7 +149,8 @@ def clean_reminder_list(t: Tables, as_of: dt.date | str | None = None, lead_days
     """Reminder list with one row per due hearing and valid textable number."""
     day = as_date(as_of)
     hearings = due_hearings(t.case_hearings, day, day, lead_days)
-    df = _linked_hearings(t, hearings).join(textable_numbers(t.party_phones), "PartyID")
+    linked = _linked_hearings(t, hearings)
+    df = linked.join(textable_numbers(_phones_of(t.party_phones, linked)), "PartyID")
     return df.select(*CLEAN_REMINDER_COLUMNS).distinct()
 
 
@@ -149,7 +160,8 @@ def clean_reminder_backfill(t: Tables, first_day: dt.date | str, last_day: dt.da
     hearings = due_hearings(t.case_hearings, first, last, lead_days).withColumn(
         "RunDate", F.date_sub(F.to_date("CaseStartDateTime"), lead_days)
     )
-    df = _linked_hearings(t, hearings, ("RunDate",)).join(textable_numbers(t.party_phones), "PartyID")
+    linked = _linked_hearings(t, hearings, ("RunDate",))
+    df = linked.join(textable_numbers(_phones_of(t.party_phones, linked)), "PartyID")
     return df.select("RunDate", *CLEAN_REMINDER_COLUMNS).distinct()
 
 
