@@ -88,6 +88,23 @@ def test_opt_out_list_matches_python(spark, scale):
     assert norm_rows(got) == norm_rows(_py_opt_out(rows))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hourly_streams_survive_restarts_in_arrival_order(spark, scratch, scale):
+    """Copies that arrive in later micro-batches, across a restart, still count once."""
+    path = table_dir(scale)
+    callbacks = read_table(spark, path, "status_callbacks")
+    cb_src = _split_into_files(spark, callbacks, f"{scratch}/cb", 4, "ReceivedAt")
+    cb_stream = lambda: spark.readStream.schema(callbacks.schema).option("maxFilesPerTrigger", 1).parquet(f"{cb_src}/*")
+    _restartable_run(streams.start_delivery_status_hourly, cb_stream, f"{scratch}/cbt", f"{scratch}/cbc")
+    assert_same(streams.delivery_status_hourly(spark, f"{scratch}/cbt"), duck(path), streams.DELIVERY_STATUS_HOURLY_SQL)
+
+    requests = read_table(spark, path, "webhook_requests")
+    rq_src = _split_into_files(spark, requests, f"{scratch}/rq", 4, "ReceivedAt")
+    rq_stream = lambda: spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(f"{rq_src}/*")
+    _restartable_run(streams.start_request_volume_hourly, rq_stream, f"{scratch}/rqt", f"{scratch}/rqc")
+    assert_same(streams.request_volume_hourly(spark, f"{scratch}/rqt"), duck(path), streams.REQUEST_VOLUME_HOURLY_SQL)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_hourly_streams_match_sql(spark, scale):
     path = table_dir(scale)
