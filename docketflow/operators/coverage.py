@@ -90,8 +90,15 @@ def unreachable_defendants(t: Tables, as_of: dt.date | str | None = None, horizo
     upcoming = t.case_hearings.where(
         (ts >= day_start(day + dt.timedelta(days=1))) & (ts < day_start(day + dt.timedelta(days=horizon_days + 1)))
     ).select("CaseID", "CaseStartDateTime")
-    cases = t.cases.select("CaseID", F.col("FirstDefendantID").alias("PartyID")).distinct()
-    reachable = textable_numbers(t.party_phones).select("PartyID").distinct()
+    # Cases, then phone entries, are cut to those of upcoming hearings before
+    # the distinct and the number parsing, so neither shuffles a whole table.
+    cases = (
+        t.cases.select("CaseID", F.col("FirstDefendantID").alias("PartyID"))
+        .join(upcoming.select("CaseID"), "CaseID", "left_semi")
+        .distinct()
+    )
+    phones = t.party_phones.join(cases.select("PartyID"), "PartyID", "left_semi")
+    reachable = textable_numbers(phones).select("PartyID").distinct()
     return (
         upcoming.join(cases, "CaseID")
         .join(reachable, "PartyID", "left_anti")
@@ -116,11 +123,10 @@ def co_defendant_contacts(t: Tables, as_of: dt.date | str | None = None, lead_da
     co = t.case_parties.where(F.upper(trim_ws("ConnectionType")).isin("DEFENDANT", "CO-DEFENDANT")).select(
         "CaseID", "CasePartyID", "PartyID"
     )
+    others = due.join(cases, "CaseID").join(co, "CaseID").where(F.col("PartyID") != F.col("FirstDefendantID"))
+    phones = t.party_phones.join(others.select("PartyID"), "PartyID", "left_semi")
     return (
-        due.join(cases, "CaseID")
-        .join(co, "CaseID")
-        .where(F.col("PartyID") != F.col("FirstDefendantID"))
-        .join(textable_numbers(t.party_phones), "PartyID")
+        others.join(textable_numbers(phones), "PartyID")
         .select("CaseEventID", "CaseID", "CasePartyID", "PartyID", "EventDateTime", "PhoneE164")
         .distinct()
     )

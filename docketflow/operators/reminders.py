@@ -112,14 +112,17 @@ def textable_numbers(phones: DataFrame) -> DataFrame:
     )
 
 
-def _phones_of(phones: DataFrame, linked: DataFrame) -> DataFrame:
-    """Phone entries of the parties in ``linked`` only.
+def _phones_of(t: Tables, hearings: DataFrame) -> DataFrame:
+    """Phone entries of the first defendants of ``hearings`` only.
 
     Parsing and collapsing numbers shuffles the entries, so they are first cut
     down to the due first defendants with a semi-join (broadcast when that set
-    is small, as one day's reminders are).
+    is small, as one day's reminders are). The set comes from the hearings and
+    their cases alone, a superset of the linked parties that does not repeat
+    the session, type and room joins.
     """
-    return phones.join(linked.select("PartyID").distinct(), "PartyID", "left_semi")
+    due = hearings.select("CaseID").join(t.cases.select("CaseID", F.col("FirstDefendantID").alias("PartyID")), "CaseID")
+    return t.party_phones.join(due.select("PartyID").distinct(), "PartyID", "left_semi")
 
 
 def upcoming_hearing_reminders(t: Tables, as_of: dt.date | str | None = None, lead_days: int = LEAD_DAYS, ordered: bool = True) -> DataFrame:
@@ -150,7 +153,7 @@ def clean_reminder_list(t: Tables, as_of: dt.date | str | None = None, lead_days
     day = as_date(as_of)
     hearings = due_hearings(t.case_hearings, day, day, lead_days)
     linked = _linked_hearings(t, hearings)
-    df = linked.join(textable_numbers(_phones_of(t.party_phones, linked)), "PartyID")
+    df = linked.join(textable_numbers(_phones_of(t, hearings)), "PartyID")
     return df.select(*CLEAN_REMINDER_COLUMNS).distinct()
 
 
@@ -161,7 +164,7 @@ def clean_reminder_backfill(t: Tables, first_day: dt.date | str, last_day: dt.da
         "RunDate", F.date_sub(F.to_date("CaseStartDateTime"), lead_days)
     )
     linked = _linked_hearings(t, hearings, ("RunDate",))
-    df = linked.join(textable_numbers(_phones_of(t.party_phones, linked)), "PartyID")
+    df = linked.join(textable_numbers(_phones_of(t, hearings)), "PartyID")
     return df.select("RunDate", *CLEAN_REMINDER_COLUMNS).distinct()
 
 
