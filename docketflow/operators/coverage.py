@@ -34,21 +34,18 @@ def party_phone_flags(phones: DataFrame) -> DataFrame:
     )
 
 
-def hearing_coverage_report(t: Tables, as_of: dt.date | str | None = None, lead_days: int = LEAD_DAYS) -> DataFrame:
-    """One row per hearing: CaseEventID, CaseID and the first reason that applies."""
-    day = as_date(as_of)
-    lo = day + dt.timedelta(days=lead_days)
-    ts = F.col("CaseStartDateTime")
-    # The bare range reaches the Parquet scan; NULL start times fall outside.
-    in_window = (ts >= day_start(lo)) & (ts < day_start(lo + dt.timedelta(days=1)))
-    due_hearings = t.case_hearings.where(in_window).select("CaseEventID", "CaseID")
-    due_cases = due_hearings.select("CaseID").distinct()
-    cases = t.cases.select("CaseID", "FirstDefendantID").join(due_cases, "CaseID", "left_semi").distinct()
+def case_reason_ranks(t: Tables, cases: DataFrame) -> DataFrame:
+    """Per case of ``cases`` (CaseID, FirstDefendantID): the index of its best reason.
+
+    The index points into ``COVERAGE_REASONS``; a case listed twice keeps its
+    best outcome. Phone entries are cut to the cases' first defendants before
+    they are grouped.
+    """
     links = t.case_parties.select(F.col("CaseID").alias("LinkCaseID"), F.col("PartyID").alias("LinkPartyID")).distinct()
     flags = party_phone_flags(
         t.party_phones.join(cases.select(F.col("FirstDefendantID").alias("PartyID")), "PartyID", "left_semi")
     )
-    ranked = (
+    return (
         cases.join(
             links,
             (F.col("CaseID") == F.col("LinkCaseID")) & (F.col("FirstDefendantID") == F.col("LinkPartyID")),
@@ -67,6 +64,19 @@ def hearing_coverage_report(t: Tables, as_of: dt.date | str | None = None, lead_
         .groupBy("CaseID")
         .agg(F.max("Rank").alias("Rank"))
     )
+
+
+def hearing_coverage_report(t: Tables, as_of: dt.date | str | None = None, lead_days: int = LEAD_DAYS) -> DataFrame:
+    """One row per hearing: CaseEventID, CaseID and the first reason that applies."""
+    day = as_date(as_of)
+    lo = day + dt.timedelta(days=lead_days)
+    ts = F.col("CaseStartDateTime")
+    # The bare range reaches the Parquet scan; NULL start times fall outside.
+    in_window = (ts >= day_start(lo)) & (ts < day_start(lo + dt.timedelta(days=1)))
+    due_hearings = t.case_hearings.where(in_window).select("CaseEventID", "CaseID")
+    due_cases = due_hearings.select("CaseID").distinct()
+    cases = t.cases.select("CaseID", "FirstDefendantID").join(due_cases, "CaseID", "left_semi").distinct()
+    ranked = case_reason_ranks(t, cases)
     reasons = F.array(*[F.lit(r) for r in COVERAGE_REASONS])
     # Only due hearings are joined; the rest of the fact table passes through
     # with its reason and is never shuffled.
@@ -83,6 +93,37 @@ def hearing_coverage_report(t: Tables, as_of: dt.date | str | None = None, lead_
     return due.unionByName(outside)
 
 
+def reminder_coverage_trend(t: Tables) -> DataFrame:
+    """Per week of hearing date: hearings by coverage reason and the share reachable by text.
+
+    Each hearing is judged as on its own run date (so 'outside_window' never
+    applies): the first reason of ``COVERAGE_REASONS`` that holds for its
+    case's first defendant. Weeks start on Monday; hearings without a start
+    time are left out. Hearings are first counted per (case, week), a
+    partially aggregated step, so the join to the per-case reasons moves one
+    row per case and week rather than one per hearing.
+    """
+    per_case_week = (
+        t.case_hearings.where(F.col("CaseStartDateTime").isNotNull())
+        .groupBy("CaseID", F.to_date(F.date_trunc("week", "CaseStartDateTime")).alias("WeekStart"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ranked = case_reason_ranks(t, t.cases.select("CaseID", "FirstDefendantID"))
+    rank = F.coalesce(F.col("Rank"), F.lit(0))
+    counts = [
+        F.sum(F.when(rank == i, F.col("n")).otherwise(0)).cast("long").alias(_camel(reason))
+        for i, reason in enumerate(COVERAGE_REASONS)
+    ]
+    weekly = per_case_week.join(ranked, "CaseID", "left").groupBy("WeekStart").agg(
+        F.sum("n").cast("long").alias("Hearings"), *counts
+    )
+    return weekly.withColumn("ReachableShare", (F.col("Reachable") / F.col("Hearings")).cast("double"))
+
+
+def _camel(reason: str) -> str:
+    return "".join(w[:1].upper() + w[1:] for w in reason.split("_"))
+
+
 def unreachable_defendants(t: Tables, as_of: dt.date | str | None = None, horizon_days: int = 14) -> DataFrame:
     """First defendants with hearings in the next ``horizon_days`` and no valid textable number."""
     day = as_date(as_of)
@@ -136,6 +177,10 @@ def run_hearing_coverage_report(spark: SparkSession, path: str, as_of: dt.date |
     return hearing_coverage_report(load_tables(spark, path), as_of)
 
 
+def run_reminder_coverage_trend(spark: SparkSession, path: str) -> DataFrame:
+    return reminder_coverage_trend(load_tables(spark, path))
+
+
 def run_unreachable_defendants(spark: SparkSession, path: str, as_of: dt.date | str | None = None) -> DataFrame:
     return unreachable_defendants(load_tables(spark, path), as_of)
 
@@ -179,6 +224,34 @@ SELECT h.CaseEventID, h.CaseID,
 FROM case_hearings h LEFT JOIN ranked r ON r.CaseID = h.CaseID
 """
 
+REMINDER_COVERAGE_TREND_SQL = """
+WITH flags AS (
+  SELECT PartyID,
+         coalesce(bool_or(coalesce(PhoneType IN ('CELL', 'MOBILE'), false)), false) AS acc,
+         coalesce(bool_or(coalesce(PhoneType IN ('CELL', 'MOBILE'), false) AND """ + E164_SQL + """ <> ''), false) AS usable
+  FROM party_phones GROUP BY PartyID),
+links AS (SELECT DISTINCT CaseID, PartyID FROM case_parties),
+ranked AS (
+  SELECT c.CaseID, max(CASE WHEN l.CaseID IS NULL THEN 0 WHEN f.PartyID IS NULL THEN 1
+                            WHEN NOT f.acc THEN 2 WHEN NOT f.usable THEN 3 ELSE 4 END) AS r
+  FROM cases c
+  LEFT JOIN links l ON l.CaseID = c.CaseID AND l.PartyID = c.FirstDefendantID
+  LEFT JOIN flags f ON f.PartyID = c.FirstDefendantID
+  GROUP BY c.CaseID),
+h AS (
+  SELECT CAST(date_trunc('week', h.CaseStartDateTime) AS DATE) AS WeekStart, coalesce(r.r, 0) AS r
+  FROM case_hearings h LEFT JOIN ranked r ON r.CaseID = h.CaseID
+  WHERE h.CaseStartDateTime IS NOT NULL)
+SELECT WeekStart, count(*) AS Hearings,
+       count(*) FILTER (WHERE r = 0) AS NoDefendantLink,
+       count(*) FILTER (WHERE r = 1) AS NoPhone,
+       count(*) FILTER (WHERE r = 2) AS NoAcceptedPhoneType,
+       count(*) FILTER (WHERE r = 3) AS OnlyInvalidNumbers,
+       count(*) FILTER (WHERE r = 4) AS Reachable,
+       CAST(count(*) FILTER (WHERE r = 4) AS DOUBLE) / count(*) AS ReachableShare
+FROM h GROUP BY WeekStart
+"""
+
 UNREACHABLE_DEFENDANTS_SQL = """
 SELECT c.FirstDefendantID AS PartyID, count(DISTINCT h.CaseID) AS CaseCount, count(*) AS HearingCount,
        min(h.CaseStartDateTime) AS FirstHearing
