@@ -272,3 +272,40 @@ def test_webhook_parsing_matches_python(spark, scale):
     got_replies = {x.RequestID: (x.FromNumber, x.Body) for x in requests.parse_reply_webhooks(df).collect()}
     assert got_status == status
     assert got_replies == replies
+
+
+def _union_find(nodes, edges):
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_hub = {}
+    for node, hub in edges:
+        if node in parent and hub is not None:
+            by_hub.setdefault(hub, []).append(node)
+    for members in by_hub.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    return {n: min(x for x in nodes if find(x) == find(n)) for n in nodes}
+
+
+def test_components_on_a_long_chain_and_a_large_hub(spark):
+    from docketflow.operators.graph import connected_components
+
+    # A chain of 300 nodes linked pairwise (many propagation rounds), a hub
+    # holding 2000 nodes (one hot key), nodes with no edges, and a NULL hub.
+    chain = [(i, f"c{i // 2}") for i in range(1, 301)] + [(i, f"c{(i + 1) // 2}") for i in range(1, 301)]
+    star = [(1000 + i, "hot") for i in range(2000)]
+    edges = chain + star + [(5000, None), (3005, "hot")]
+    nodes = list(range(1, 301)) + list(range(1000, 3000)) + [5000, 6000]
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame(edges, "node long, hub string"),
+    ).collect()
+    assert {r["node"]: r["component"] for r in got} == _union_find(nodes, edges)
