@@ -8,16 +8,17 @@
   NULL, white space and quotes survive, and zoneless times do not shift.
 * ``append_batch`` appends a batch by column name into its own folder, named
   by batch id, so a rerun replaces rather than duplicates it.
-* ``VersionedTable`` keeps whole versions of a table and commits a merge by
-  switching a pointer file, so readers see the old or the new table, never a
-  mix, and a batch already applied is skipped.
+* ``VersionedTable`` keeps versions of a table that share unchanged
+  partitions, and commits a merge by switching a pointer file, so readers see
+  the old or the new table, never a mix, and a batch already applied is
+  skipped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,13 +150,30 @@ def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) ->
 class VersionedTable:
     """A table stored as numbered versions with an atomically replaced pointer.
 
-    The pointer file holds ``<version> <last batch id>``. A merge writes the
-    next version in full, then replaces the pointer; an interrupted merge
-    leaves the pointer on the old version.
+    The pointer file holds ``<version> <last batch id>``; each version has a
+    manifest naming, per partition, the version folder that holds its rows.
+    A merge writes the partitions it changes into a new version folder, writes
+    the new manifest (unchanged partitions keep pointing at older folders),
+    then replaces the pointer; an interrupted merge leaves the pointer on the
+    old version, so readers see the old or the new table, never a mix.
+
+    ``partition`` is an expression over the table's columns (for hearings,
+    the hearing day). A merge rewrites only the partitions where its keys
+    live now and where the batch puts them, so a day's reschedules rewrite a
+    few days rather than the whole table. Without it the table is one
+    partition and every merge rewrites it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str):
+    PART = "__part"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, partition: Column | None = None):
         self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
+        self.partition = partition if partition is not None else F.lit("all")
+
+    def _part(self) -> Column:
+        # Folder-safe text; values that map to the same text simply share a partition.
+        text = F.regexp_replace(self.partition.cast("string"), "[^A-Za-z0-9_.-]", "_")
+        return F.coalesce(text, F.lit("none"))
 
     def _pointer(self) -> tuple[int, str | None]:
         text = fs.read_text(self.spark, f"{self.root}/_current")
@@ -164,21 +182,40 @@ class VersionedTable:
         version, _, batch = text.strip().partition(" ")
         return int(version), (batch or None)
 
-    def read(self) -> DataFrame:
-        version, _ = self._pointer()
+    def _manifest(self, version: int) -> dict[str, int]:
         if version == 0:
+            return {}
+        text = fs.read_text(self.spark, f"{self.root}/manifest/v{version:08d}") or ""
+        return {p: int(v) for p, v in (line.split("\t") for line in text.splitlines() if line)}
+
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The current table, or only the given partitions of it."""
+        manifest = self._manifest(self._pointer()[0])
+        paths = [
+            f"{self.root}/data/v{v:08d}/{self.PART}={p}" for p, v in sorted(manifest.items()) if parts is None or p in parts
+        ]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{version:08d}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, df: DataFrame, batch_id: str) -> None:
+    def _commit(self, df: DataFrame, touched: set[str] | None, batch_id: str) -> None:
+        """Write ``df`` (with the partition column) as the new rows of ``touched`` (None: all)."""
         version, _ = self._pointer()
         new = version + 1
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v{new:08d}")
+        data_dir = f"{self.root}/data/v{new:08d}"
+        df.select(*[f.name for f in self.schema.fields], self.PART).write.mode("overwrite").partitionBy(self.PART).parquet(data_dir)
+        written = {n.split("=", 1)[1] for n in fs.list_names(self.spark, data_dir) if n.startswith(f"{self.PART}=")}
+        old = self._manifest(version)
+        manifest = {} if touched is None else {p: v for p, v in old.items() if p not in touched}
+        manifest.update({p: new for p in written})
+        fs.write_text(
+            self.spark, f"{self.root}/manifest/v{new:08d}", "".join(f"{p}\t{v}\n" for p, v in sorted(manifest.items()))
+        )
         fs.write_text(self.spark, f"{self.root}/_current", f"{new} {batch_id}")
 
     def initialise(self, df: DataFrame, batch_id: str = "initial") -> None:
         if self._pointer()[0] == 0:
-            self._commit(df, batch_id)
+            self._commit(df.withColumn(self.PART, self._part()), None, batch_id)
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Upsert ``batch`` by key; returns False when ``batch_id`` is already applied.
@@ -190,14 +227,31 @@ class VersionedTable:
             return False
         cols = [f.name for f in self.schema.fields]
         others = [c for c in cols if c != self.key]
-        incoming = batch.groupBy(self.key).agg(F.max(F.struct(*others)).alias("__r")).select(
-            self.key, *[F.col(f"__r.{c}").alias(c) for c in others]
+        incoming = (
+            batch.groupBy(self.key)
+            .agg(F.max(F.struct(*others)).alias("__r"))
+            .select(self.key, *[F.col(f"__r.{c}").alias(c) for c in others])
+            .withColumn(self.PART, self._part())
         )
-        merged = self.read().join(incoming.select(self.key), self.key, "left_anti").unionByName(incoming)
-        self._commit(merged, batch_id)
+        keys = incoming.select(self.key)
+        # Partitions holding a changed key now (only the key and partition
+        # columns are read), plus those the batch writes to. At most one row
+        # per partition reaches the driver.
+        current = self.read().select(self.key, self._part().alias(self.PART))
+        moved_from = current.join(keys, self.key, "left_semi").select(self.PART)
+        touched = {r[0] for r in moved_from.unionByName(incoming.select(self.PART)).distinct().collect()}
+        kept = self.read(touched).join(keys, self.key, "left_anti").withColumn(self.PART, self._part())
+        self._commit(kept.unionByName(incoming), touched, batch_id)
         return True
 
 
+def hearing_store(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored hearing table, versioned by merge and partitioned by hearing day."""
+    return VersionedTable(
+        spark, root, COURT_TABLES["case_hearings"].schema, "CaseEventID", partition=F.to_date("CaseStartDateTime")
+    )
+
+
 HEARING_DAY_STORE_SQL = """
 SELECT CaseEventID, CaseID, EventID, CaseEventTypeID, CaseStartDateTime, CAST(CaseStartDateTime AS DATE) AS HearingDate
 FROM case_hearings

@@ -164,6 +164,33 @@ def test_versioned_merge_is_idempotent_and_whole(spark, scratch):
     assert len(first) == 3
 
 
+def test_day_partitioned_merge_rewrites_only_touched_days(spark, scratch):
+    schema = COURT_TABLES["case_hearings"].schema
+    base = [
+        (1, 1, 1, 1, dt.datetime(2026, 1, 5, 9)),
+        (2, 1, 1, 1, dt.datetime(2026, 1, 6, 9)),
+        (3, 2, 1, 1, dt.datetime(2026, 1, 7, 9)),
+        (4, 2, 1, 1, None),
+    ]
+    table = storage.hearing_store(spark, f"{scratch}/h")
+    table.initialise(spark.createDataFrame(base, schema))
+    # Hearing 2 moves from Jan 6 to Jan 13, hearing 5 is new on Jan 7; Jan 5 and the NULL day are untouched.
+    batch = spark.createDataFrame(
+        [(2, 1, 1, 1, dt.datetime(2026, 1, 13, 9)), (5, 3, 1, 1, dt.datetime(2026, 1, 7, 10))], schema
+    )
+    assert table.merge(batch, "b1")
+    assert not table.merge(batch, "b1")
+    got = sorted((r["CaseEventID"], r["CaseStartDateTime"]) for r in table.read().collect())
+    assert got == [
+        (1, dt.datetime(2026, 1, 5, 9)), (2, dt.datetime(2026, 1, 13, 9)), (3, dt.datetime(2026, 1, 7, 9)),
+        (4, None), (5, dt.datetime(2026, 1, 7, 10)),
+    ]
+    manifest = dict(line.split("\t") for line in open(f"{scratch}/h/manifest/v00000002").read().splitlines())
+    assert manifest == {"2026-01-05": "1", "none": "1", "2026-01-07": "2", "2026-01-13": "2"}
+    rewritten = sorted(n for n in os.listdir(f"{scratch}/h/data/v00000002") if n.startswith("__part="))
+    assert rewritten == ["__part=2026-01-07", "__part=2026-01-13"]
+
+
 def test_append_batch_records_batches(spark, scratch):
     schema = COURT_TABLES["case_hearings"].schema
     rows = [(1, 1, 1, 1, dt.datetime(2026, 1, 5, 9)), (1, 1, 1, 1, dt.datetime(2026, 1, 5, 9))]
