@@ -21,7 +21,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,9 +72,14 @@ def delivery_failure_scores(t: Tables, holdout_every: int = HOLDOUT_EVERY) -> Da
     """MessageID and FailureProbability for every sent message."""
     labels = failure_labels(t.status_callbacks)
     local = local_wall_clock("SentAt")
-    repeat = Window.partitionBy("CaseEventID", "ToNumber").orderBy("SentAt", "MessageID")
+    # The first text per (hearing, number) by a partially aggregated min, joined
+    # back, rather than a window that would gather a busy pair in one task.
+    first_text = t.sent_messages.groupBy("CaseEventID", "ToNumber").agg(
+        F.min(F.struct("SentAt", "MessageID")).MessageID.alias("__first")
+    )
     msgs = (
         t.sent_messages.join(labels, "MessageID", "left")
+        .join(first_text, ["CaseEventID", "ToNumber"], "left")
         .withColumn("__train", F.col("Label").isNotNull() & _in_training("MessageID", holdout_every))
         .select(
             "MessageID",
@@ -85,7 +90,7 @@ def delivery_failure_scores(t: Tables, holdout_every: int = HOLDOUT_EVERY) -> Da
             area_code("ToNumber").alias("Area"),
             F.hour(local).cast("double").alias("Hour"),
             F.dayofweek(local).cast("string").alias("Weekday"),
-            (F.row_number().over(repeat) > 1).cast("double").alias("Repeat"),
+            (F.col("MessageID") != F.coalesce(F.col("__first"), F.col("MessageID"))).cast("double").alias("Repeat"),
         )
     )
     prior = float(msgs.where("__train").agg(F.avg("Label")).first()[0] or 0.0)
