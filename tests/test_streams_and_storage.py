@@ -49,6 +49,19 @@ def test_latest_message_status_independent_of_order_and_restarts(spark, scratch,
     assert_same(got, duck(path), streams.LATEST_MESSAGE_STATUS_SQL)
 
 
+def test_latest_message_status_reads_from_snapshots(spark, scratch):
+    """Snapshots every two batches, across a restart, give the same table as the full log."""
+    path = table_dir("sf0.01")
+    callbacks = read_table(spark, path, "status_callbacks")
+    src = _split_into_files(spark, callbacks, f"{scratch}/src", 5, "ReceivedAt", reverse=True)
+    factory = lambda: spark.readStream.schema(callbacks.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    start = lambda s, t, c, available_now=True: streams.start_latest_message_status(s, t, c, available_now, compact_every=2)
+    _restartable_run(start, factory, f"{scratch}/t", f"{scratch}/c")
+    snapshots = sorted(os.listdir(f"{scratch}/t/_snapshots"))
+    assert snapshots and snapshots[-1].startswith("upto=")
+    assert_same(streams.latest_message_status(spark, f"{scratch}/t"), duck(path), streams.LATEST_MESSAGE_STATUS_SQL)
+
+
 def test_reply_attribution_stream_matches_sql(spark, scratch):
     path = table_dir("sf0.01")
     replies = read_table(spark, path, "inbound_replies")
