@@ -123,9 +123,11 @@ def stratified_phone_sample(phones: DataFrame, k: int = 100, seed: int = 17, buc
     depend on partitioning or task retries. The k smallest keys per status are
     found in two rounds: first within (status, hash bucket), so no single
     status, however common, lands in one task; then over the at most
-    ``buckets * k`` survivors of each status.
+    ``buckets * k`` survivors of each status. Each round keeps only its top
+    ``k`` per group within every task before shuffling, so the table itself
+    is never shuffled.
     """
-    entries = phones.select("PartyPhoneID", "PhoneNumber").distinct().select(
+    entries = phones.select(
         "PartyPhoneID",
         "PhoneNumber",
         phone_status("PhoneNumber").alias("PhoneStatus"),
@@ -133,9 +135,14 @@ def stratified_phone_sample(phones: DataFrame, k: int = 100, seed: int = 17, buc
         F.pmod(F.xxhash64(F.lit(seed + 1), "PartyPhoneID"), F.lit(buckets)).alias("b"),
     )
     order = [F.col("u"), F.col("PartyPhoneID"), F.col("PhoneNumber")]
-    first = entries.withColumn(
-        "r", F.row_number().over(Window.partitionBy("PhoneStatus", "b").orderBy(*order))
-    ).where(F.col("r") <= k)
+    # Repeated entries share a dense rank, so copies never push a distinct
+    # entry out of the first round; they collapse among the few survivors.
+    first = (
+        entries.withColumn("r", F.dense_rank().over(Window.partitionBy("PhoneStatus", "b").orderBy(*order)))
+        .where(F.col("r") <= k)
+        .drop("r")
+        .distinct()
+    )
     final = first.withColumn("r", F.row_number().over(Window.partitionBy("PhoneStatus").orderBy(*order))).where(
         F.col("r") <= k
     )

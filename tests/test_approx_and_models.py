@@ -127,3 +127,25 @@ def test_reply_intent_ignores_case_padding_and_width(spark):
     )
     got = {r.ReplyID: r.Intent for r in models.reply_intents(replies.unionByName(extra)).collect()}
     assert got[9_000_001] == got[9_000_002] == got[9_000_003]
+
+
+def test_stratified_sample_ignores_copies(spark):
+    """With entries repeated up to three times, the sample is the k smallest distinct entries per status."""
+    from pyspark.sql import Window
+
+    rows = []
+    for i in range(300):
+        number = ["404-555-01%02d" % (i % 100), "555", "", "12"][i % 4]
+        rows += [(i, i % 50, "CELL", number)] * (1 + i % 3)
+    phones = spark.createDataFrame(rows, "PartyPhoneID long, PartyID long, PhoneType string, PhoneNumber string")
+    got = phone_cleaning.stratified_phone_sample(phones, k=5, seed=3, buckets=4).collect()
+
+    entries = phones.select("PartyPhoneID", "PhoneNumber").distinct().select(
+        "PartyPhoneID", "PhoneNumber", phone_cleaning.phone_status("PhoneNumber").alias("PhoneStatus"),
+        F.xxhash64(F.lit(3), "PartyPhoneID", "PhoneNumber").alias("u"),
+    )
+    ranked = entries.withColumn(
+        "r", F.row_number().over(Window.partitionBy("PhoneStatus").orderBy("u", "PartyPhoneID", "PhoneNumber"))
+    )
+    want = ranked.where("r <= 5").select("PartyPhoneID", "PhoneStatus", "PhoneNumber").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
