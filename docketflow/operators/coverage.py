@@ -41,7 +41,9 @@ def case_reason_ranks(t: Tables, cases: DataFrame) -> DataFrame:
     best outcome. Phone entries are cut to the cases' first defendants before
     they are grouped.
     """
-    links = t.case_parties.select(F.col("CaseID").alias("LinkCaseID"), F.col("PartyID").alias("LinkPartyID")).distinct()
+    # Repeated link rows only repeat a case's candidate ranks, which the max
+    # per case absorbs, so the links need no distinct of their own.
+    links = t.case_parties.select(F.col("CaseID").alias("LinkCaseID"), F.col("PartyID").alias("LinkPartyID"))
     flags = party_phone_flags(
         t.party_phones.join(cases.select(F.col("FirstDefendantID").alias("PartyID")), "PartyID", "left_semi")
     )
