@@ -261,6 +261,30 @@ def callback_latency_stats(t: Tables) -> DataFrame:
     return stats.join(wide, "Status", "left").select("Status", "Callbacks", "P50DelayMs", "P95DelayMs", "MaxDelayMs")
 
 
+# Court-local hours in which reminders may be sent: from 08:00 up to, not including, 21:00.
+SEND_WINDOW_START_HOUR = 8
+SEND_WINDOW_END_HOUR = 21
+
+
+def quiet_hours_sends(t: Tables, start_hour: int = SEND_WINDOW_START_HOUR, end_hour: int = SEND_WINDOW_END_HOUR) -> DataFrame:
+    """Messages sent outside the court-local sending window, marked 'early' or 'late'.
+
+    Automated texts should not reach people at night; this lists every send
+    whose court-local wall-clock hour is before ``start_hour`` or at or after
+    ``end_hour``. One filtered scan of the send log, with no shuffle.
+    """
+    local = local_wall_clock("SentAt")
+    hour = F.hour(local)
+    return t.sent_messages.where((hour < start_hour) | (hour >= end_hour)).select(
+        "MessageID",
+        "CaseEventID",
+        "ToNumber",
+        local.alias("LocalSentAt"),
+        F.to_date(local).alias("LocalSentDate"),
+        F.when(hour < start_hour, F.lit("early")).otherwise(F.lit("late")).alias("Side"),
+    )
+
+
 def message_local_dates(t: Tables) -> DataFrame:
     return t.sent_messages.select(
         "MessageID",
@@ -334,6 +358,10 @@ def run_message_local_dates(spark: SparkSession, path: str) -> DataFrame:
     return message_local_dates(load_tables(spark, path))
 
 
+def run_quiet_hours_sends(spark: SparkSession, path: str) -> DataFrame:
+    return quiet_hours_sends(load_tables(spark, path))
+
+
 def run_approx_distinct_recipients_daily(spark: SparkSession, path: str) -> DataFrame:
     return approx_distinct_recipients_daily(load_tables(spark, path))
 
@@ -449,6 +477,14 @@ SELECT Status, max(n) AS Callbacks,
 FROM r GROUP BY Status
 """
 
+QUIET_HOURS_SENDS_SQL = """
+SELECT MessageID, CaseEventID, ToNumber, timezone('America/New_York', SentAt) AS LocalSentAt,
+       CAST(timezone('America/New_York', SentAt) AS DATE) AS LocalSentDate,
+       CASE WHEN hour(timezone('America/New_York', SentAt)) < 8 THEN 'early' ELSE 'late' END AS Side
+FROM sent_messages
+WHERE hour(timezone('America/New_York', SentAt)) < 8 OR hour(timezone('America/New_York', SentAt)) >= 21
+"""
+
 MESSAGE_LOCAL_DATES_SQL = """
 SELECT MessageID, timezone('America/New_York', SentAt) AS LocalSentAt,
        CAST(timezone('America/New_York', SentAt) AS DATE) AS LocalSentDate

@@ -149,3 +149,24 @@ def test_stratified_sample_ignores_copies(spark):
     )
     want = ranked.where("r <= 5").select("PartyPhoneID", "PhoneStatus", "PhoneNumber").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_quiet_hours_edges_and_daylight_saving(spark):
+    import datetime as dt
+
+    from docketflow.sources.tables import Tables
+
+    utc = dt.timezone.utc
+    sends = [
+        # Court time is UTC-5 in January and UTC-4 after 8 March 2026.
+        (1, 1, "+14045550101", dt.datetime(2026, 1, 10, 12, 59, 59, tzinfo=utc), "en"),  # 07:59:59 local: early
+        (2, 1, "+14045550101", dt.datetime(2026, 1, 10, 13, 0, 0, tzinfo=utc), "en"),  # 08:00: allowed
+        (3, 1, "+14045550101", dt.datetime(2026, 1, 11, 1, 59, 59, tzinfo=utc), "en"),  # 20:59:59: allowed
+        (4, 1, "+14045550101", dt.datetime(2026, 1, 11, 2, 0, 0, tzinfo=utc), "en"),  # 21:00 on Jan 10: late
+        (5, 2, "+14045550102", dt.datetime(2026, 3, 9, 12, 30, tzinfo=utc), "en"),  # 08:30 daylight time: allowed
+        (6, 2, "+14045550102", dt.datetime(2026, 3, 9, 11, 30, tzinfo=utc), "en"),  # 07:30 daylight time: early
+    ]
+    df = spark.createDataFrame(sends, "MessageID long, CaseEventID long, ToNumber string, SentAt timestamp, Language string")
+    t = Tables(spark, sent_messages=df)
+    got = {r["MessageID"]: (r["Side"], str(r["LocalSentDate"])) for r in messaging.quiet_hours_sends(t).collect()}
+    assert got == {1: ("early", "2026-01-10"), 4: ("late", "2026-01-10"), 6: ("early", "2026-03-09")}
