@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from docketflow.functions.phones import area_code, dialable_digits, e164_from_digits
 from docketflow.functions.timeutil import as_date, local_date, local_wall_clock
 from docketflow.operators.asof import latest_within
+from docketflow.operators.ordered import with_min_over_later, with_previous
 from docketflow.operators.hearings import with_type_code
 from docketflow.operators.reminders import CLEAN_REMINDER_LIST_SQL, clean_reminder_list
 from docketflow.sources.tables import Tables, load_tables
@@ -72,12 +73,13 @@ def delivery_rate_by_area_code(t: Tables) -> DataFrame:
 def status_transition_counts(t: Tables) -> DataFrame:
     """Counts of consecutive status pairs per message, in status-time order.
 
-    The window is partitioned by message, whose callbacks number a handful.
+    Each callback's predecessor comes from ``ordered.with_previous``, which
+    splits a message with very many callbacks over several tasks.
     """
-    cb = distinct_callbacks(t.status_callbacks)
-    w = Window.partitionBy("MessageID").orderBy("StatusTime", "CallbackID")
+    cb = distinct_callbacks(t.status_callbacks).select("MessageID", "StatusTime", "CallbackID", "Status")
+    paired = with_previous(cb, "MessageID", ["StatusTime", "CallbackID"], ["Status"], out="prev")
     return (
-        cb.select(F.coalesce(F.lag("Status").over(w), F.lit("start")).alias("FromStatus"), F.col("Status").alias("ToStatus"))
+        paired.select(F.coalesce(F.col("prev.Status"), F.lit("start")).alias("FromStatus"), F.col("Status").alias("ToStatus"))
         .groupBy("FromStatus", "ToStatus")
         .agg(F.count(F.lit(1)).alias("TransitionCount"))
     )
@@ -91,16 +93,16 @@ def late_callbacks(t: Tables, threshold_seconds: int = 3600) -> DataFrame:
     """Callbacks received more than an hour after their status time.
 
     Superseded: a callback of the same message with a later StatusTime had
-    already been received. A running minimum of ReceivedAt over strictly later
-    status times (descending range frame) answers this without pairing
-    callbacks.
+    already been received. The earliest ReceivedAt over strictly later status
+    times (``ordered.with_min_over_later``) answers this without pairing
+    callbacks, and splits a message with very many callbacks over tasks.
     """
-    cb = distinct_callbacks(t.status_callbacks)
-    st = F.unix_micros("StatusTime")
-    w = Window.partitionBy("MessageID").orderBy(st.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    cb = distinct_callbacks(t.status_callbacks).select(
+        "CallbackID", "MessageID", "Status", "ReceivedAt", "StatusTime", F.unix_micros("StatusTime").alias("__st")
+    )
     delay = _micros_between("ReceivedAt", "StatusTime")
     return (
-        cb.withColumn("__newer_seen", F.min("ReceivedAt").over(w))
+        with_min_over_later(cb, "MessageID", "__st", "ReceivedAt", "__newer_seen")
         .where(delay > F.lit(threshold_seconds * 1_000_000))
         .select(
             "CallbackID",
