@@ -262,3 +262,19 @@ def test_suppressed_reminders_match_python(spark):
     ]
     got = suppression.suppressed_reminders(t, day).collect()
     assert norm_rows(got) == norm_rows(want)
+
+
+def test_sent_near_bounds_a_batch(spark):
+    utc = dt.timezone.utc
+    t0 = dt.datetime(2026, 3, 10, 12, 0, tzinfo=utc)
+    t1 = t0 + dt.timedelta(hours=1)
+    sent = spark.createDataFrame(
+        [(1, t0 - dt.timedelta(days=7)), (2, t0 - dt.timedelta(days=7, microseconds=1)), (3, t1), (4, t1 + dt.timedelta(microseconds=1))],
+        "MessageID long, SentAt timestamp",
+    )
+    batch = spark.createDataFrame([(10, t0), (11, t1)], "ReplyID long, ReceivedAt timestamp")
+    got = sorted(r["MessageID"] for r in streams.sent_near(sent, batch).collect())
+    # From seven days before the earliest reply up to the latest reply, both ends included.
+    assert got == [1, 3]
+    empty = batch.where(F.lit(False))
+    assert streams.sent_near(sent, empty).count() == 0
