@@ -84,13 +84,20 @@ def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """``(TableName, ColumnName, OrphanValue, RowCount)`` per non-NULL child value with no parent."""
     frames = []
+    # One distinct key set per parent column, shared by every foreign key that
+    # names it (three point at parties), so the plan can reuse its exchange.
+    parent_keys: dict[tuple[str, str], DataFrame] = {}
     for name, df in tables.items():
         for col, parent, parent_col in COURT_TABLES[name].foreign_keys:
             if parent not in tables:
                 continue
             child = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("RowCount"))
-            parents = tables[parent].select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-            orphans = child.join(parents, col, "left_anti")
+            if (parent, parent_col) not in parent_keys:
+                parent_keys[(parent, parent_col)] = (
+                    tables[parent].select(F.col(parent_col).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()
+                )
+            parents = parent_keys[(parent, parent_col)]
+            orphans = child.join(parents, child[col] == parents["__parent"], "left_anti")
             frames.append(
                 orphans.select(
                     F.lit(name).alias("TableName"),
