@@ -54,21 +54,29 @@ def _key_text(cols: tuple[str, ...]) -> F.Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 
 
-def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
+def _key_counts(tables: dict[str, DataFrame], name: str, key: tuple[str, ...], memo: dict) -> DataFrame:
+    """Rows per value of ``key`` (no NULL part), built once per (table, key) and shared.
+
+    The repeated-key check filters these counts and the foreign-key check
+    projects them as the parent's key set; both sit above the same exchange,
+    so the plan scans and shuffles the key once.
+    """
+    if (name, key) not in memo:
+        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        memo[(name, key)] = tables[name].where(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("RowCount"))
+    return memo[(name, key)]
+
+
+def repeated_keys(tables: dict[str, DataFrame], memo: dict | None = None) -> DataFrame:
     """``(TableName, Columns, KeyValue, RowCount)`` per key value held twice or more.
 
     Values compare exactly; keys with a NULL part are not checked.
     """
+    memo = {} if memo is None else memo
     frames = []
-    for name, df in tables.items():
+    for name in tables:
         for key in COURT_TABLES[name].keys:
-            not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-            dup = (
-                df.where(not_null)
-                .groupBy(*key)
-                .agg(F.count(F.lit(1)).alias("RowCount"))
-                .where(F.col("RowCount") > 1)
-            )
+            dup = _key_counts(tables, name, tuple(key), memo).where(F.col("RowCount") > 1)
             frames.append(
                 dup.select(
                     F.lit(name).alias("TableName"),
@@ -81,22 +89,26 @@ def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames, spark, "TableName string, Columns string, KeyValue string, RowCount bigint")
 
 
-def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """``(TableName, ColumnName, OrphanValue, RowCount)`` per non-NULL child value with no parent."""
+def orphan_keys(tables: dict[str, DataFrame], memo: dict | None = None) -> DataFrame:
+    """``(TableName, ColumnName, OrphanValue, RowCount)`` per non-NULL child value with no parent.
+
+    Each parent's key set is its grouped key counts, shared by every foreign
+    key that names it (three point at parties) and by the repeated-key check.
+    """
+    memo = {} if memo is None else memo
     frames = []
-    # One distinct key set per parent column, shared by every foreign key that
-    # names it (three point at parties), so the plan can reuse its exchange.
-    parent_keys: dict[tuple[str, str], DataFrame] = {}
     for name, df in tables.items():
         for col, parent, parent_col in COURT_TABLES[name].foreign_keys:
             if parent not in tables:
                 continue
             child = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("RowCount"))
-            if (parent, parent_col) not in parent_keys:
-                parent_keys[(parent, parent_col)] = (
-                    tables[parent].select(F.col(parent_col).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()
-                )
-            parents = parent_keys[(parent, parent_col)]
+            # Referencing the count (always at least 1) keeps it from being pruned,
+            # so this branch matches the repeated-key check's aggregate exactly.
+            parents = (
+                _key_counts(tables, parent, (parent_col,), memo)
+                .where(F.col("RowCount") > 0)
+                .select(F.col(parent_col).alias("__parent"))
+            )
             orphans = child.join(parents, child[col] == parents["__parent"], "left_anti")
             frames.append(
                 orphans.select(
@@ -119,8 +131,10 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit(None).cast("string").alias("KeyValue"),
         F.col("NullCount").alias("RowCount"),
     )
-    uq = repeated_keys(tables).select("TableName", F.lit("unique").alias("Rule"), "Columns", "KeyValue", "RowCount")
-    fk = orphan_keys(tables).select(
+    # Key counts are shared by the unique and foreign-key parts.
+    memo: dict = {}
+    uq = repeated_keys(tables, memo).select("TableName", F.lit("unique").alias("Rule"), "Columns", "KeyValue", "RowCount")
+    fk = orphan_keys(tables, memo).select(
         "TableName",
         F.lit("foreign_key").alias("Rule"),
         F.col("ColumnName").alias("Columns"),
