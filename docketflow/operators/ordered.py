@@ -4,9 +4,12 @@ A window partitioned by a key holds each key in one task. When one key may
 hold a large share of all rows (a message with a flood of callbacks), the
 rows are instead range-partitioned on (key, order): a busy key then spans
 several consecutive partitions, each computes its part with a window over
-(key, partition), and a small per-(key, partition) summary carries values
-across partition boundaries. The range-partitioned rows are checkpointed
-first, so every step sees the same boundaries even if a task is retried.
+(key, partition), and a per-(key, partition) summary carries values across
+partition boundaries. Only keys that cross a boundary need a carried value,
+at most one per partition, so the carried rows are broadcast and the rows
+themselves are not shuffled again to join them. The range-partitioned rows
+are checkpointed first, so every step sees the same boundaries even if a
+task is retried.
 """
 
 from __future__ import annotations
@@ -37,9 +40,11 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], ou
         key,
         "__p",
         F.lag(F.struct(*[F.col(f"__last.{c}").alias(c) for c in cols])).over(Window.partitionBy(key).orderBy("__p")).alias("__carry"),
-    )
+    ).where(F.col("__carry").isNotNull())
+    # Only a partition's first key can continue from an earlier partition, so
+    # at most one carry row per partition remains: a proven bound to broadcast.
     return (
-        local.join(carry, [key, "__p"], "left")
+        local.join(F.broadcast(carry), [key, "__p"], "left")
         .withColumn(out, F.coalesce(F.col(out), F.col("__carry")))
         .drop("__p", "__carry")
     )
@@ -57,9 +62,13 @@ def with_min_over_later(df: DataFrame, key: str, order: str, value: str, out: st
     local = ranged.withColumn("__here", F.min(value).over(later_here))
     per_part = ranged.groupBy(key, "__p").agg(F.min(value).alias("__pmin"))
     later_parts = Window.partitionBy(key).orderBy(F.col("__p").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_part.select(key, "__p", F.min("__pmin").over(later_parts).alias("__after"))
+    carry = per_part.select(key, "__p", F.min("__pmin").over(later_parts).alias("__after")).where(
+        F.col("__after").isNotNull()
+    )
+    # Only a partition's last key can continue into a later partition, so at
+    # most one carry row per partition remains: a proven bound to broadcast.
     return (
-        local.join(carry, [key, "__p"], "left")
+        local.join(F.broadcast(carry), [key, "__p"], "left")
         .withColumn(out, F.least(F.col("__here"), F.col("__after")))
         .drop("__p", "__here", "__after")
     )
