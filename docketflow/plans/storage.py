@@ -144,7 +144,7 @@ def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) ->
 
 
 # ---------------------------------------------------------------------------
-# Whole-version merges.
+# Versioned merges.
 
 
 class VersionedTable:
