@@ -4,52 +4,64 @@ Records that share a key (cases sharing a defendant, parties sharing a
 number and last name) form a bipartite graph of nodes and hubs. Linking
 every pair of nodes on a hub would be quadratic in the hub's size, and a
 placeholder party or a shared main line can sit on a large share of all
-rows, so pairs are never built. Instead each round propagates the smallest
-label from nodes to hubs and back (two partially aggregated group-bys), then
-jumps each label to its own label's label, which halves chains. Labels are
-checkpointed every round so lineage stays short and a lost executor only
-costs the current round.
+rows, so pairs are never built. Instead every round takes the smallest label
+of each hub (two partially aggregated group-bys) and gives it both to the
+hub's nodes and to the nodes that their old labels name, then replaces each
+label by its own label's label. Labels so merge as trees, and even a long
+chain settles in about as many rounds as its length has binary digits. Each
+round is a table in the shared work folder: a lost executor costs the current
+round only, and the table before last is deleted.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.session import cut_lineage
+from docketflow.session import fresh_dir
+from docketflow.sources import fs
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes``: one column ``node`` (long). ``edges``: columns ``node`` and
     ``hub``; nodes sharing a hub are connected. Returns ``node, component``.
+    Nulls are left out, and so are edges whose node is not among ``nodes``.
     """
-    nodes = nodes.select(F.col("node").cast("long")).where(F.col("node").isNotNull()).distinct()
-    edges = edges.select(F.col("node").cast("long"), F.col("hub")).where(
-        F.col("node").isNotNull() & F.col("hub").isNotNull()
-    ).distinct()
-    edges = cut_lineage(edges.join(nodes, "node", "left_semi"))
+    spark = nodes.sparkSession
+    folder = fresh_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    nodes = nodes.select(F.col("node").cast("long")).where("node is not null").distinct()
+    edges = edges.select(F.col("node").cast("long"), "hub").where("node is not null and hub is not null").distinct()
+    edges = stored(edges.join(nodes, "node", "left_semi"), "edges")
     labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        hub_min = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        node_min = edges.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("via_hub"))
-        step = labels.join(node_min, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("via_hub", "label")).alias("label")
-        )
-        parent = step.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
-        jumped = step.join(parent, step["label"] == parent["p"], "left").select(
-            "node", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
+    for step in count():
+        by_hub = edges.join(labels, "node")
+        least = by_hub.groupBy("hub").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").drop("most")
+        lower = by_hub.join(least, "hub").where("label > least")
+        offers = lower.select("node", "least").union(lower.select(F.col("label").alias("node"), "least"))
+        offers = offers.groupBy("node").agg(F.min("least").alias("least"))
+        moved = labels.join(offers, "node", "left").select(
+            "node", F.least("label", "least").alias("label"), F.col("least").isNotNull().alias("changed")
         )
-        # The change flag is computed with the new labels, so one checkpoint per round
-        # serves both the next round and the convergence test.
-        jumped = cut_lineage(jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old"))
-        labels = jumped.select("node", "label")
-        if jumped.where("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        moved = stored(moved, f"moved-{step}")
+        parent = moved.where("label < node").select(F.col("node").alias("parent"), F.col("label").alias("above"))
+        jumped = moved.join(parent, moved["label"] == parent["parent"], "left").select("node", F.coalesce("above", "label").alias("label"), "changed")
+        settled = moved.where("changed").isEmpty()
+        labels = stored(jumped, f"labels-{step}").select("node", "label")
+        fs.delete(spark, f"{folder}/moved-{step}")
+        if step:
+            fs.delete(spark, f"{folder}/labels-{step - 1}")
+        if settled:
+            fs.delete(spark, f"{folder}/edges")
+            return labels.withColumnRenamed("label", "component")
 
 
 def with_component_sizes(labels: DataFrame) -> DataFrame:

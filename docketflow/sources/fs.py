@@ -58,3 +58,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder; for what the calling job made itself in the same run."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
