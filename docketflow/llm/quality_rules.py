@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from docketflow.sources.tables import table_path
 
-SYMBOLS = "#*$%&|<>"
-WHITE_SPACE = "\t\n\x0b\x0c\r "
+SYMBOLS = "[#*$%&|<>]"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
     "a and be by for from he in is it not of on that the this to was with you "
@@ -56,7 +56,7 @@ RULES = (
 
 def _words(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
-    return F.array_remove(F.split(F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE)), " "), "")
+    return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -70,19 +70,19 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     source = docs.select(F.struct("*").alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
     step = source.withColumn("_words", _words(F.col("_text")))
-    step = step.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: F.trim(F.translate(x, WHITE_SPACE, " " * len(WHITE_SPACE))) != ""))
+    step = step.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+    step = step.withColumn("_hashes", F.transform("_words", lambda x: F.xxhash64(x)))
     step = step.select(
         "_row",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("_words", lambda x: F.lower(x).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("_words", lambda x: x.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         # Equal windows of three words become neighbours once sorted by hash.
         F.when(F.size("_words") > 3, F.sort_array(F.transform(
-            F.sequence(F.lit(0), F.size("_words") - 3),
-            lambda i: F.struct(F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i")),
+            F.slice("_hashes", 1, F.size("_words") - 2), lambda x, i: F.struct(F.xxhash64(x, F.get("_hashes", i + 1), F.get("_hashes", i + 2)).alias("h"), i.alias("i"))
         ))).alias("_windows"),
     )
     same = lambda x, at: F.coalesce(F.get("_windows", at)["h"] == x["h"], F.lit(False))
