@@ -78,13 +78,14 @@ def rolling_hash(values: np.ndarray, length: int, base: int) -> np.ndarray:
     n = len(values) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    powers = np.full(len(values), base, np.uint64)
-    powers[0] = 1
+    powers, inverse = np.full(len(values), base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
+    powers[0] = inverse[0] = 1
     np.multiply.accumulate(powers, out=powers)
+    np.multiply.accumulate(inverse, out=inverse)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers, out=sums[1:])
-    # Hashes at different places differ by a power of the base; bring all to the highest one.
-    return mix((sums[length:] - sums[:n]) * powers[:n][::-1])
+    # Without the power of its place, a run has the same hash anywhere.
+    return mix((sums[length:] - sums[:n]) * inverse)
 
 
 def sum_by_text(per_word: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -92,3 +93,12 @@ def sum_by_text(per_word: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(per_word) + 1, *per_word.shape[1:]), per_word.dtype)
     np.cumsum(per_word, axis=0, out=sums[1:])
     return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
+def plain_words(words: Words) -> Words:
+    """The words in lower case without characters other than letters and digits; empty ones are left out."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\p{L}\p{N}]+", "")
+    keep = (pc.binary_length(plain).to_numpy(zero_copy_only=False) > 0)[words.codes]
+    kept = np.zeros(len(keep) + 1, np.int64)
+    np.cumsum(keep, out=kept[1:])
+    return Words(words.codes[keep], kept[words.offsets], plain)
