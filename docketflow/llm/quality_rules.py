@@ -112,6 +112,15 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return measured.withColumn("failed_rules", failed)
 
 
+def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` that pass every rule, unchanged."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    judged = judge(docs.select("text", row), rules).withColumn("turn", F.monotonically_increasing_id())
+    # A condition on the row's number keeps the optimizer from moving the filter below the
+    # measures, where it would work out each of them again for every rule.
+    return judged.where((F.size("failed_rules") == 0) & (F.col("turn") >= 0)).select("row.*")
+
+
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The counts and verdict of every document."""
     judged = judge(spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text"))

@@ -28,6 +28,7 @@ NEIGHBOURS = 15
 BLOCK = 64
 MIN_TOXIC_TEXTS = 4
 MIN_CHI_SQUARE = 30.0
+MIN_RATIO = 5.0
 
 
 def _held_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,6 +42,7 @@ def _held_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
         at = np.minimum(np.searchsorted(known, terms), max(0, len(known) - 1))
         is_known = known[at] == terms if len(known) else np.zeros(len(terms), bool)
         terms, word = at[is_known].astype(np.uint64), word[is_known]
+    names, terms = np.unique(terms, return_inverse=True)
     order = np.argsort(word, kind="stable")
     terms, sizes = terms[order], np.bincount(word, minlength=len(words.vocabulary))
     starts = np.cumsum(sizes) - sizes
@@ -49,11 +51,10 @@ def _held_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
     codes, text = words.codes[used], text[used]
     size = sizes[codes]
     place = np.arange(size.sum()) + np.repeat(starts[codes] - (np.cumsum(size) - size), size)
-    text, terms = np.repeat(text, size), terms[place]
-    order = np.lexsort((terms, text))
-    text, terms = text[order], terms[order]
-    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (terms[1:] != terms[:-1]))[: len(text)])
-    return text[first], terms[first], np.diff(np.append(first, len(text)))
+    cells = np.sort(np.repeat(text, size) * max(1, len(names)) + terms[place])
+    first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])[: len(cells)])
+    text, term = np.divmod(cells[first], max(1, len(names)))
+    return text, names[term], np.diff(np.append(first, len(cells)))
 
 
 @dataclass
@@ -141,7 +142,7 @@ def _associated_terms(examples: DataFrame) -> tuple[np.ndarray, float]:
     counts = examples.select("text", "label").mapInArrow(count, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     all_texts = float(clean + toxic)
     chi = all_texts * F.pow(a * float(clean) - b * float(toxic), F.lit(2)) / ((a + b) * (all_texts - a - b + 1) * float(clean) * float(toxic))
-    chosen = counts.where((a >= MIN_TOXIC_TEXTS) & (a * float(clean) > 3 * b * float(toxic))).withColumn("chi", chi).where(F.col("chi") >= MIN_CHI_SQUARE)
+    chosen = counts.where((a >= MIN_TOXIC_TEXTS) & (a * float(clean) > MIN_RATIO * b * float(toxic))).withColumn("chi", chi).where(F.col("chi") >= MIN_CHI_SQUARE)
     rows = chosen.orderBy(F.desc("chi"), "term").limit(MAX_TERMS).toArrow()
     return np.sort(rows["term"].to_numpy().view(np.uint64)), toxic / all_texts
 
