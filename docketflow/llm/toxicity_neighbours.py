@@ -66,7 +66,7 @@ class BlockMaxIndex:
     columns: np.ndarray
     values: np.ndarray
     size: int
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(init=False)
+    ends: np.ndarray = field(init=False)
     highest: np.ndarray = field(init=False)
 
     def __post_init__(self):
@@ -74,11 +74,9 @@ class BlockMaxIndex:
         self.highest = np.zeros((self.terms, blocks))
         np.maximum.at(self.highest, (self.columns, self.rows // BLOCK), self.values)
         order = np.lexsort((self.rows, self.columns))
-        ends = np.searchsorted(self.columns[order], np.arange(self.terms + 1))
-        self.postings = []
-        for start, end in zip(ends[:-1], ends[1:]):
-            rows = self.rows[order[start:end]]
-            self.postings.append((rows, self.values[order[start:end]], np.searchsorted(rows, np.arange(blocks + 1) * BLOCK)))
+        self.rows, self.columns, self.values = self.rows[order], self.columns[order], self.values[order]
+        place = self.columns * (blocks + 1) + self.rows // BLOCK
+        self.ends = np.searchsorted(place, np.arange(self.terms * (blocks + 1))).reshape(self.terms, -1)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` documents of highest positive cosine and their cosines; ties go to the first document."""
@@ -90,14 +88,13 @@ class BlockMaxIndex:
         for at in range(0, len(blocks), step):
             if len(cosines) == k and bounds[blocks[at]] < cosines[-1] - 1e-9:
                 break
-            for block in blocks[at : at + step].tolist():
-                sums = np.zeros(BLOCK)
-                for term, weight in zip(terms.tolist(), weights.tolist()):
-                    rows, values, ends = self.postings[term]
-                    part = slice(ends[block], ends[block + 1])
-                    sums[rows[part] - block * BLOCK] += weight * values[part]
-                hit = np.flatnonzero(sums > 0)
-                found, cosines = np.append(found, hit + block * BLOCK), np.append(cosines, sums[hit])
+            some = blocks[at : at + step]
+            starts = self.ends[terms[:, None], some].ravel()
+            sizes = self.ends[terms[:, None], some + 1].ravel() - starts
+            place = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+            sums = np.bincount(self.rows[place], np.repeat(np.repeat(weights, len(some)), sizes) * self.values[place], self.size)
+            hit = np.flatnonzero(sums > 0)
+            found, cosines = np.append(found, hit), np.append(cosines, sums[hit])
             best = np.lexsort((found, -np.round(cosines, 12)))[:k]
             found, cosines = found[best], cosines[best]
         return found, cosines
