@@ -68,6 +68,19 @@ class Windows:
         return tuple(rolling_hash(self.hashed[:, k], self.length, _BASES[k])[self.at[chosen]] for k in (0, 1))
 
 
+def _held_before(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether the same text has an earlier window with the same hash; windows are in order."""
+    own = mix(hashes + text.astype(np.uint64) * np.uint64(_BASES[1]))
+    ordered = np.sort(own)
+    marks = np.zeros(1 << 20, bool)  # few windows are repeated, so only those that may be are put in order
+    marks[ordered[1:][ordered[1:] == ordered[:-1]] >> np.uint64(44)] = True
+    maybe = np.flatnonzero(marks[own >> np.uint64(44)])
+    order = maybe[np.argsort(own[maybe], kind="stable")]
+    again = np.zeros(len(own), bool)
+    again[order[1:]] = own[order[1:]] == own[order[:-1]]
+    return again
+
+
 def _cells(anchors: np.ndarray, row: int, bits: int) -> np.ndarray:
     """The cell of each anchor in one row of the sketch."""
     return mix(anchors ^ np.uint64(_BASES[row])) >> np.uint64(64 - bits)
@@ -110,9 +123,9 @@ def repeated_anchors(docs: DataFrame, length: int, bits: int) -> np.ndarray:
 
 
 def repeated_starts(docs: DataFrame, length: int, max_sketch_bits: int) -> DataFrame:
-    """Where windows start that also start earlier: ``doc_id`` and the sorted word places ``starts``."""
+    """Where windows start that an earlier document holds: ``doc_id`` and the word places ``starts``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max_sketch_bits, max(BLOCK_BITS, math.ceil(math.log2(size / 16 + 1))))
+    bits = min(max_sketch_bits, max(BLOCK_BITS, math.ceil(math.log2(size / 8 + 1))))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, length, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,27 +139,25 @@ def repeated_starts(docs: DataFrame, length: int, max_sketch_bits: int) -> DataF
                 chosen &= (repeated[row][cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
             first, second = windows.hashes(chosen)
             text, at = windows.text[chosen], windows.at[chosen]
-            # A window that the same text held before is settled here.
-            own = mix(first + text.astype(np.uint64) * np.uint64(_BASES[1]))
-            order = np.argsort(own, kind="stable")
-            again = np.zeros(len(own), bool)
-            again[order[1:]] = own[order[1:]] == own[order[:-1]]
+            # What a text repeats of itself is found where its words are removed.
+            new = ~_held_before(first, text)
+            first, second, text, at = first[new], second[new], text[new], at[new]
             yield pa.record_batch({
                 "hash": first.view(np.int64), "more": second.astype(np.uint32).view(np.int32),
-                "doc_id": batch["doc_id"].take(pa.array(text)), "start": (at - words.offsets[text]).astype(np.int32), "again": pa.array(again),
+                "doc_id": batch["doc_id"].take(pa.array(text)), "start": (at - words.offsets[text]).astype(np.int32),
             })
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInArrow(suspects, f"hash long, more int, doc_id {key}, start int, again boolean")
+    found = docs.select("doc_id", "text").mapInArrow(suspects, f"hash long, more int, doc_id {key}, start int")
     first = (
-        found.where("not again").groupBy("hash", "more").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+        found.groupBy("hash", "more").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select(F.col("hash").alias("first_hash"), F.col("more").alias("first_more"), "first_id")
     )
     # Only the first hash is a join key: both sides are then shuffled for the join, so that
     # adaptive execution can split a passage that a large share of the documents hold.
     same = (F.col("hash") == F.col("first_hash")) & (F.col("more") - F.col("first_more") == 0)
-    later = found.join(first, same, "left").where("again or doc_id > first_id")
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    later = found.join(first, same).where("doc_id > first_id")
+    return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 20, max_sketch_bits: int = 29) -> DataFrame:
@@ -169,7 +180,11 @@ def remove_repeats(docs: DataFrame, length: int = 20, max_sketch_bits: int = 29)
             at = batch["starts"]
             text = np.repeat(np.arange(len(at)), pc.fill_null(pc.list_value_length(at), 0).to_numpy(zero_copy_only=False))
             change = np.zeros(len(words.codes) + length + 1, np.int32)
-            first = words.offsets[text] + at.flatten().to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))
+            windows = np.flatnonzero(owner[: max(0, len(owner) - length + 1)] == owner[length - 1 :])
+            hashes = rolling_hash(hash_words(words.vocabulary)[words.codes, 0], length, _BASES[0])[windows]
+            own = windows[_held_before(hashes, owner[windows])]
+            first = np.concatenate([own, words.offsets[text] + at.flatten().to_numpy(zero_copy_only=False)])
             np.add.at(change, first, 1)
             np.add.at(change, first + length, -1)
             kept = np.cumsum(change[: len(words.codes)]) == 0
