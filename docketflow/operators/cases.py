@@ -10,9 +10,9 @@ from docketflow.operators.graph import connected_components, with_component_size
 from docketflow.sources.tables import read_table
 
 # Standard case number: CR, four-digit year, six-digit sequence.
-STANDARD_CASE_NUMBER = r"^CR-[0-9]{4}-[0-9]{6}$"
+STANDARD_CASE_NUMBER = r"^CR-[0-9]{4}-[0-9]{6}\z"
 # Legacy case number: two-digit year, CR, six-digit sequence.
-LEGACY_CASE_NUMBER = r"^([0-9]{2})CR([0-9]{6})$"
+LEGACY_CASE_NUMBER = r"^([0-9]{2})CR([0-9]{6})\z"
 # Two-digit legacy years up to this value belong to the 2000s, later ones to the 1900s.
 LEGACY_CENTURY_PIVOT = 69
 # Connection types that make a party a defendant on a case.

@@ -113,19 +113,23 @@ def quarantine_requests(spark: SparkSession, requests: DataFrame, clean_dir: str
 
 
 def _form_pairs(body: Column) -> Column:
-    """Array of (k, v) structs of a form-encoded body, both URL-decoded."""
+    """Array of (k, v) structs of a form-encoded body, both URL-decoded; a ``%`` that encodes nothing stays."""
+
+    def decoded(text: Column) -> Column:
+        return F.try_url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))
+
     return F.transform(
         F.split(body, "&"),
         lambda p: F.struct(
-            F.try_url_decode(F.substring_index(p, "=", 1)).alias("k"),
-            F.when(F.instr(p, "=") > 0, F.try_url_decode(F.substr(p, F.instr(p, "=") + 1))).otherwise(F.lit("")).alias("v"),
+            decoded(F.substring_index(p, "=", 1)).alias("k"),
+            F.when(F.instr(p, "=") > 0, decoded(F.substr(p, F.instr(p, "=") + 1))).otherwise(F.lit("")).alias("v"),
         ),
     )
 
 
 def form_value(pairs: Column, key: str) -> Column:
     """Value of the first pair named ``key``, or NULL when absent."""
-    return F.element_at(F.filter(pairs, lambda kv: kv["k"] == F.lit(key)), 1)["v"]
+    return F.get(F.filter(pairs, lambda kv: kv["k"] == F.lit(key)), 0)["v"]
 
 
 def _form_requests(requests: DataFrame, handler: str) -> DataFrame:
@@ -140,7 +144,7 @@ def parse_status_webhooks(requests: DataFrame) -> DataFrame:
     r = _form_requests(requests, "status")
     mid = form_value(F.col("__pairs"), "MessageID")
     status = form_value(F.col("__pairs"), "MessageStatus")
-    return r.where(mid.rlike("^[0-9]+$") & (status != "") & mid.try_cast("long").isNotNull()).select(
+    return r.where(mid.rlike(r"\A[0-9]+\z") & (status != "") & mid.try_cast("long").isNotNull()).select(
         "RequestID", mid.cast("long").alias("MessageID"), status.alias("Status"), "ReceivedAt"
     )
 

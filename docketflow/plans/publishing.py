@@ -14,30 +14,32 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketflow.functions.timeutil import as_date
 from docketflow.operators.reminders import LEAD_DAYS, clean_reminder_backfill
-from docketflow.plans.storage import read_hearing_days, write_hearing_days
+from docketflow.plans.storage import clear_days, read_hearing_days, write_hearing_days
 from docketflow.schemas import CLEAN_REMINDER_COLUMNS
 from docketflow.session import fresh_dir
 from docketflow.sources import fs
 from docketflow.sources.tables import Tables, load_tables, read_table
-
-QUEUE_SCHEMA = (
-    "CaseID bigint, CasePartyID bigint, CaseNumber string, EventTypeDescription string, "
-    "EventDateTime timestamp_ntz, CourtRoom string, PhoneE164 string, RunDate date"
-)
-
+from docketflow.streaming.jobs import QUEUE_SCHEMA
 
 def finished_dates(spark: SparkSession, queue_dir: str) -> set[dt.date]:
     return {dt.date.fromisoformat(n) for n in fs.list_names(spark, f"{queue_dir}/_runs") if not n.endswith(".tmp")}
 
 
-def publish_reminders(t: Tables, store_dir: str, queue_dir: str, first_day: dt.date | str, last_day: dt.date | str) -> list[dt.date]:
-    """Publish the cleaned lists of every unfinished run date in the range; returns the dates run."""
+def publish_reminders(
+    t: Tables, store_dir: str, queue_dir: str, first_day: dt.date | str, last_day: dt.date | str, rerun: bool = False
+) -> list[dt.date]:
+    """Publish the cleaned lists of every unfinished run date in the range; returns the dates run.
+
+    ``rerun`` also replaces the lists of finished dates. A date whose list is empty now
+    keeps no rows of an earlier run.
+    """
     spark = t.spark
     first, last = as_date(first_day), as_date(last_day)
-    done = finished_dates(spark, queue_dir)
+    done = set() if rerun else finished_dates(spark, queue_dir)
     pending = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     pending = [d for d in pending if d not in done]
     if not pending:
@@ -49,6 +51,7 @@ def publish_reminders(t: Tables, store_dir: str, queue_dir: str, first_day: dt.d
     lists = clean_reminder_backfill(t.with_table("case_hearings", hearings), lo, hi).where(
         F.col("RunDate").isin([d.isoformat() for d in pending])
     )
+    clear_days(spark, queue_dir, "RunDate", pending, StructType.fromDDL(QUEUE_SCHEMA))
     (
         lists.select(*CLEAN_REMINDER_COLUMNS, "RunDate")
         .write.mode("overwrite")

@@ -9,7 +9,7 @@
 * ``append_batch`` appends a batch by column name into its own folder, named
   by batch id, so a rerun replaces rather than duplicates it.
 * ``VersionedTable`` keeps versions of a table that share unchanged
-  partitions, and commits a merge by switching a pointer file, so readers see
+  partitions, and commits a merge by adding one commit file, so readers see
   the old or the new table, never a mix, and a batch already applied is
   skipped.
 """
@@ -17,6 +17,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +39,32 @@ HEARING_STORE_SCHEMA = T.StructType(COURT_TABLES["case_hearings"].schema.fields
 # Hearing-day store.
 
 
-def write_hearing_days(hearings: DataFrame, store_dir: str, partitions: int | None = None) -> None:
+def clear_days(spark: SparkSession, folder: str, column: str, days: list[dt.date], schema: T.StructType) -> None:
+    """Leave the given days of a table partitioned by ``column`` without rows, where they have any."""
+    stored = set(fs.list_names(spark, folder))
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
+    for day in days:
+        if f"{column}={day.isoformat()}" in stored:
+            empty.write.mode("overwrite").parquet(f"{folder}/{column}={day.isoformat()}")
+
+
+def write_hearing_days(
+    hearings: DataFrame, store_dir: str, partitions: int | None = None, covers: tuple[dt.date | str, dt.date | str] | None = None
+) -> None:
     """Write hearings partitioned by the calendar date of CaseStartDateTime.
 
     Rows are range-partitioned on (HearingDate, CaseEventID) first, so each
     task writes a few large files for consecutive days instead of one small
-    file per day, and a busy day spreads over several tasks.
+    file per day, and a busy day spreads over several tasks. ``covers`` names the
+    first and last day that ``hearings`` is complete for: stored days among them
+    that have no hearing now are emptied, so a moved hearing leaves no old copy.
     """
     spark = hearings.sparkSession
+    if covers:
+        first, last = map(as_date, covers)
+        held = {r[0] for r in hearings.select(F.to_date("CaseStartDateTime")).distinct().collect()}
+        days = (first + dt.timedelta(days=i) for i in range((last - first).days + 1))
+        clear_days(spark, store_dir, "HearingDate", [d for d in days if d not in held], HEARING_STORE_SCHEMA)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         hearings.withColumn("HearingDate", F.to_date("CaseStartDateTime"))
@@ -88,6 +109,11 @@ _CSV_OPTIONS = {
 EXPORT_FORMATS = ("parquet", "json", "csv")
 
 
+def _texts(schema: T.StructType, change: Callable[[Column], Column]) -> list[Column]:
+    """All columns, the text ones changed."""
+    return [change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+
+
 def export_rows(df: DataFrame, out_dir: str, fmt: str) -> None:
     """Write ``df`` to ``out_dir`` (replacing its contents) as parquet, json or csv."""
     if fmt not in EXPORT_FORMATS:
@@ -98,12 +124,9 @@ def export_rows(df: DataFrame, out_dir: str, fmt: str) -> None:
     elif fmt == "json":
         writer.option("ignoreNullFields", "true").option("timestampNTZFormat", _CSV_OPTIONS["timestampNTZFormat"]).json(out_dir)
     else:
-        strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        if strings:
-            clash = df.where(F.exists(F.array(*strings), lambda v: v == F.lit(CSV_NULL_MARKER)))
-            if clash.limit(1).count():
-                raise ValueError(f"a value equals the CSV null marker {CSV_NULL_MARKER!r}; export as parquet or json")
-        writer.options(**{k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"}).option("emptyValue", '""').csv(out_dir)
+        # A text that looks like the marker gets one more backslash, which reading takes off again.
+        df = df.select(*_texts(df.schema, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c)))
+        df.write.mode("overwrite").options(**{k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"}).option("emptyValue", '""').csv(out_dir)
 
 
 def read_export(spark: SparkSession, out_dir: str, fmt: str, schema: T.StructType) -> DataFrame:
@@ -112,7 +135,8 @@ def read_export(spark: SparkSession, out_dir: str, fmt: str, schema: T.StructTyp
         return reader.parquet(out_dir)
     if fmt == "json":
         return reader.option("timestampNTZFormat", _CSV_OPTIONS["timestampNTZFormat"]).json(out_dir)
-    return reader.options(**_CSV_OPTIONS).csv(out_dir)
+    rows = reader.options(**_CSV_OPTIONS).csv(out_dir)
+    return rows.select(*_texts(schema, lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substr(c, F.lit(2))).otherwise(c)))
 
 
 def run_reminder_list_export(spark: SparkSession, path: str, as_of: dt.date | str | None = None, fmt: str = "csv") -> DataFrame:
@@ -148,14 +172,14 @@ def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) ->
 
 
 class VersionedTable:
-    """A table stored as numbered versions with an atomically replaced pointer.
+    """A table stored as numbered versions, each made by one commit file.
 
-    The pointer file holds ``<version> <last batch id>``; each version has a
-    manifest naming, per partition, the version folder that holds its rows.
-    A merge writes the partitions it changes into a new version folder, writes
-    the new manifest (unchanged partitions keep pointing at older folders),
-    then replaces the pointer; an interrupted merge leaves the pointer on the
-    old version, so readers see the old or the new table, never a mix.
+    A merge writes the partitions it changes into a data folder of its own, then
+    adds the commit ``<version>.<batch id>``, which names the data folder of every
+    partition (unchanged ones keep theirs). The highest version is the table. A
+    commit appears complete by a rename and nothing is deleted or reused, so after
+    an interruption at any point readers see the old or the new table. The names
+    of the commits tell which batches are applied. One job at a time may merge.
 
     ``partition`` is an expression over the table's columns (for hearings,
     the hearing day). A merge rewrites only the partitions where its keys
@@ -175,24 +199,22 @@ class VersionedTable:
         text = F.regexp_replace(self.partition.cast("string"), "[^A-Za-z0-9_.-]", "_")
         return F.coalesce(text, F.lit("none"))
 
-    def _pointer(self) -> tuple[int, str | None]:
-        text = fs.read_text(self.spark, f"{self.root}/_current")
-        if not text:
-            return 0, None
-        version, _, batch = text.strip().partition(" ")
-        return int(version), (batch or None)
+    def _commits(self) -> dict[int, str]:
+        """File names of all commits by version."""
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if not n.endswith(".tmp")]
+        return {int(n.partition(".")[0]): n for n in names}
 
-    def _manifest(self, version: int) -> dict[str, int]:
-        if version == 0:
-            return {}
-        text = fs.read_text(self.spark, f"{self.root}/manifest/v{version:08d}") or ""
-        return {p: int(v) for p, v in (line.split("\t") for line in text.splitlines() if line)}
+    def _manifest(self) -> dict[str, str]:
+        """The data folder of each partition of the current version."""
+        commits = self._commits()
+        text = fs.read_text(self.spark, f"{self.root}/commits/{commits[max(commits)]}") if commits else ""
+        return dict(line.split("\t") for line in (text or "").splitlines() if line)
 
     def read(self, parts: set[str] | None = None) -> DataFrame:
         """The current table, or only the given partitions of it."""
-        manifest = self._manifest(self._pointer()[0])
+        manifest = self._manifest()
         paths = [
-            f"{self.root}/data/v{v:08d}/{self.PART}={p}" for p, v in sorted(manifest.items()) if parts is None or p in parts
+            f"{self.root}/data/{v}/{self.PART}={p}" for p, v in sorted(manifest.items()) if parts is None or p in parts
         ]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
@@ -200,21 +222,20 @@ class VersionedTable:
 
     def _commit(self, df: DataFrame, touched: set[str] | None, batch_id: str) -> None:
         """Write ``df`` (with the partition column) as the new rows of ``touched`` (None: all)."""
-        version, _ = self._pointer()
-        new = version + 1
-        data_dir = f"{self.root}/data/v{new:08d}"
-        df.select(*[f.name for f in self.schema.fields], self.PART).write.mode("overwrite").partitionBy(self.PART).parquet(data_dir)
-        written = {n.split("=", 1)[1] for n in fs.list_names(self.spark, data_dir) if n.startswith(f"{self.PART}=")}
-        old = self._manifest(version)
-        manifest = {} if touched is None else {p: v for p, v in old.items() if p not in touched}
-        manifest.update({p: new for p in written})
-        fs.write_text(
-            self.spark, f"{self.root}/manifest/v{new:08d}", "".join(f"{p}\t{v}\n" for p, v in sorted(manifest.items()))
-        )
-        fs.write_text(self.spark, f"{self.root}/_current", f"{new} {batch_id}")
+        version = max(self._commits(), default=0) + 1
+        folder = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        rows = df.select(*[f.name for f in self.schema.fields], self.PART)
+        # By range first: a task writes a few partitions, not a small file into each.
+        rows = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.PART, self.key)
+        rows.write.partitionBy(self.PART).parquet(f"{self.root}/data/{folder}")
+        names = fs.list_names(self.spark, f"{self.root}/data/{folder}")
+        manifest = {} if touched is None else {p: v for p, v in self._manifest().items() if p not in touched}
+        manifest |= {n.split("=", 1)[1]: folder for n in names if n.startswith(f"{self.PART}=")}
+        text = "".join(f"{p}\t{v}\n" for p, v in sorted(manifest.items()))
+        fs.write_text(self.spark, f"{self.root}/commits/{version:08d}.{quote(batch_id, safe='')}", text)
 
     def initialise(self, df: DataFrame, batch_id: str = "initial") -> None:
-        if self._pointer()[0] == 0:
+        if not self._commits():
             self._commit(df.withColumn(self.PART, self._part()), None, batch_id)
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
@@ -222,8 +243,7 @@ class VersionedTable:
 
         Within a batch, one row per key survives (the greatest, deterministically).
         """
-        _, applied = self._pointer()
-        if applied == batch_id:
+        if batch_id in {unquote(n.partition(".")[2]) for n in self._commits().values()}:
             return False
         cols = [f.name for f in self.schema.fields]
         others = [c for c in cols if c != self.key]

@@ -72,29 +72,19 @@ def test_clean_names_matches_python(spark, scale):
 
 
 def test_clean_names_rules(spark):
-    # Made-up names, one per defect the rules repair.
-    rows = [
-        (1, "JAMES", "MORENO"),
-        (2, "Tom", "Becker Jr."),
-        (3, " Aisha", "Clark "),
-        (4, "ROBERT LEE", "HALE"),
-        (5, "FNU", "LNU"),
-        (6, "", "DOE, JANE"),
-        (7, "JosÃ©", "O'BRIEN"),
-        (8, "MARY-KATE", "O'MALLEY III"),
-        (9, "\tAnn  Marie ", "de la Cruz"),
-    ]
-    df = spark.createDataFrame(rows, "PartyID long, FirstName string, LastName string")
-    got = {r.PartyID: tuple(r)[1:] for r in parties.clean_names(df).collect()}
-    assert got[1] == ("James", None, "Moreno", None)
-    assert got[2] == ("Tom", None, "Becker", "Jr")
-    assert got[3] == ("Aisha", None, "Clark", None)
-    assert got[4] == ("Robert", "Lee", "Hale", None)
-    assert got[5] == (None, None, None, None)
-    assert got[6] == ("Jane", None, "Doe", None)
-    assert got[7] == ("José", None, "O'Brien", None)
-    assert got[8] == ("Mary-Kate", None, "O'Malley", "III")
-    assert got[9] == ("Ann", "Marie", "de la Cruz", None)
+    # Names invented for the test.
+    cases = {
+        ("ILSE", "VANTONGEREN"): ("Ilse", None, "Vantongeren", None),
+        ("Bram", "Okonjo Jr."): ("Bram", None, "Okonjo", "Jr"),
+        (" Yara", "Quist "): ("Yara", None, "Quist", None),
+        ("\tTeun  Abel ", "van der Zwaluw"): ("Teun", "Abel", "van der Zwaluw", None),
+        ("", "PELLEGRIN, ODA"): ("Oda", None, "Pellegrin", None),
+        ("FNU", "LNU"): (None, None, None, None),
+        ("ANNE-LOU", "D'ARCOIS III"): ("Anne-Lou", None, "D'Arcois", "III"),
+        ("ZoÃ«", "Brandt"): ("Zoë", None, "Brandt", None),
+    }
+    df = spark.createDataFrame([(k, *name) for k, name in enumerate(cases)], "PartyID long, FirstName string, LastName string")
+    assert [tuple(r)[1:] for r in parties.clean_names(df).orderBy("PartyID").collect()] == list(cases.values())
 
 
 class UnionFind:
@@ -198,24 +188,14 @@ def _no_duplicates(pairs):
 
 
 def _form(body):
+    """The first value of each name; a percent sign that encodes nothing stays."""
     out = {}
     for pair in body.split("&"):
-        k, sep, v = pair.partition("=")
-        key = urllib.parse.unquote_plus(k, errors="strict") if "%" not in k or _valid_pct(k) else None
-        val = (urllib.parse.unquote_plus(v, errors="strict") if sep else "") if ("%" not in v or _valid_pct(v)) else None
-        if key is not None and key not in out:
-            out[key] = val
+        name, _, value = pair.partition("=")
+        out.setdefault(urllib.parse.unquote_plus(name), urllib.parse.unquote_plus(value))
     return out
 
 
-def _valid_pct(s):
-    try:
-        urllib.parse.unquote_to_bytes(s.replace("+", " ")).decode("utf-8")
-    except UnicodeDecodeError:
-        return False
-    return re.fullmatch(r"(?:[^%]|%[0-9A-Fa-f]{2})*", s) is not None
-
-
 @pytest.mark.parametrize("scale", SCALES)
 def test_request_jobs_match_python(spark, scale):
     rows = pq.read_table(f"{table_dir(scale)}/webhook_requests.parquet").to_pylist()

@@ -198,9 +198,12 @@ def test_day_partitioned_merge_rewrites_only_touched_days(spark, scratch):
         (1, dt.datetime(2026, 1, 5, 9)), (2, dt.datetime(2026, 1, 13, 9)), (3, dt.datetime(2026, 1, 7, 9)),
         (4, None), (5, dt.datetime(2026, 1, 7, 10)),
     ]
-    manifest = dict(line.split("\t") for line in open(f"{scratch}/h/manifest/v00000002").read().splitlines())
-    assert manifest == {"2026-01-05": "1", "none": "1", "2026-01-07": "2", "2026-01-13": "2"}
-    rewritten = sorted(n for n in os.listdir(f"{scratch}/h/data/v00000002") if n.startswith("__part="))
+    first, second = sorted(os.listdir(f"{scratch}/h/data"))
+    commits = sorted(n for n in os.listdir(f"{scratch}/h/commits") if not n.startswith("."))
+    assert commits == ["00000001.initial", "00000002.b1"]
+    manifest = dict(line.split("\t") for line in open(f"{scratch}/h/commits/{commits[1]}").read().splitlines())
+    assert manifest == {"2026-01-05": first, "none": first, "2026-01-07": second, "2026-01-13": second}
+    rewritten = sorted(n for n in os.listdir(f"{scratch}/h/data/{second}") if n.startswith("__part="))
     assert rewritten == ["__part=2026-01-07", "__part=2026-01-13"]
 
 
