@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,14 +66,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder if ``path`` is on the local file system."""
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
-
-
-def new_id() -> str:
-    return uuid.uuid4().hex
