@@ -16,20 +16,23 @@ places, so an anchor is counted at least as often as any window that it stands f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.llm.arrowtext import Words, hash_words, mix, rolling_hash, split_words, text_slices
+from docketflow.session import fresh_dir
 from docketflow.sources.tables import table_path
 
 ANCHOR_WORDS = 8
 BLOCK_BITS = 16
+# 16 MB tell documents with repeats from others; where too many have some, all are shuffled.
+HOLDER_BITS = 27
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -122,8 +125,12 @@ def repeated_anchors(docs: DataFrame, length: int, bits: int) -> np.ndarray:
     return found.reshape(2, -1)
 
 
-def repeated_starts(docs: DataFrame, length: int, max_sketch_bits: int) -> DataFrame:
-    """Where windows start that an earlier document holds: ``doc_id`` and the word places ``starts``."""
+def repeated_runs(docs: DataFrame, length: int, max_sketch_bits: int) -> DataFrame:
+    """Where windows start that an earlier document holds.
+
+    Starts in a row are one run: ``firsts`` and ``lasts`` of a ``doc_id`` hold the word
+    places of the first and the last window of each run.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max_sketch_bits, max(BLOCK_BITS, math.ceil(math.log2(size / 8 + 1))))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, length, bits))
@@ -157,7 +164,27 @@ def repeated_starts(docs: DataFrame, length: int, max_sketch_bits: int) -> DataF
     # adaptive execution can split a passage that a large share of the documents hold.
     same = (F.col("hash") == F.col("first_hash")) & (F.col("more") - F.col("first_more") == 0)
     later = found.join(first, same).where("doc_id > first_id")
-    return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    starts = later.groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    return starts.select(
+        "doc_id",
+        F.filter("starts", lambda x, i: F.coalesce(F.get("starts", i - 1) < x - 1, F.lit(True))).alias("firsts"),
+        F.filter("starts", lambda x, i: F.coalesce(F.get("starts", i + 1) > x + 1, F.lit(True))).alias("lasts"),
+    )
+
+
+def _slot(bits: int) -> Column:
+    """The bit, from 1 to ``2**bits``, that stands for a document in a bitmap."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits)) + 1
+
+
+def _bitmap(documents: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``2**bits / 8`` bytes with the slot of each document set."""
+    slot = _slot(bits)
+    parts = documents.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
+    found = np.zeros((max(1, (1 << bits) >> 15), 1 << 12), np.uint8)
+    for part, marks in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        found[part - 1] = np.frombuffer(marks, np.uint8)
+    return found.reshape(-1)
 
 
 def remove_repeats(docs: DataFrame, length: int = 20, max_sketch_bits: int = 29) -> DataFrame:
@@ -172,21 +199,23 @@ def remove_repeats(docs: DataFrame, length: int = 20, max_sketch_bits: int = 29)
     The two sketch rows together take at most ``2**max_sketch_bits / 4`` bytes.
     """
     docs = docs.select("doc_id", "text")
-    starts = repeated_starts(docs, length, max_sketch_bits).where("doc_id is not null")
+    table = fresh_dir(docs.sparkSession, "repeated-passages")
+    repeated_runs(docs, length, max_sketch_bits).where("doc_id is not null").write.parquet(table)
+    runs = docs.sparkSession.read.parquet(table)
 
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = split_words(batch["text"])
-            at = batch["starts"]
-            text = np.repeat(np.arange(len(at)), pc.fill_null(pc.list_value_length(at), 0).to_numpy(zero_copy_only=False))
+            firsts, lasts = batch["firsts"], batch["lasts"]
+            text = np.repeat(np.arange(len(firsts)), pc.fill_null(pc.list_value_length(firsts), 0).to_numpy(zero_copy_only=False))
             change = np.zeros(len(words.codes) + length + 1, np.int32)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))
             windows = np.flatnonzero(owner[: max(0, len(owner) - length + 1)] == owner[length - 1 :])
             hashes = rolling_hash(hash_words(words.vocabulary)[words.codes, 0], length, _BASES[0])[windows]
             own = windows[_held_before(hashes, owner[windows])]
-            first = np.concatenate([own, words.offsets[text] + at.flatten().to_numpy(zero_copy_only=False)])
+            first, last = (np.append(own, words.offsets[text] + x.flatten().to_numpy(zero_copy_only=False)) for x in (firsts, lasts))
             np.add.at(change, first, 1)
-            np.add.at(change, first + length, -1)
+            np.add.at(change, last + length, -1)
             kept = np.cumsum(change[: len(words.codes)]) == 0
             offsets = np.concatenate([[0], np.cumsum(kept)])[words.offsets]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.vocabulary.take(pa.array(words.codes[kept])))
@@ -194,7 +223,24 @@ def remove_repeats(docs: DataFrame, length: int = 20, max_sketch_bits: int = 29)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": total, "n_removed": total - left, "kept_text": pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())})
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(starts, "doc_id", "left").mapInArrow(strip, f"doc_id {key}, n_words long, n_removed long, kept_text string")
+    schema = f"doc_id {key}, n_words long, n_removed long, kept_text string"
+    # Most texts repeat nothing of others. Only those that may are shuffled to meet their runs.
+    holders = docs.sparkSession.sparkContext.broadcast(_bitmap(runs, HOLDER_BITS))
+
+    def split(batches: Iterator[pa.RecordBatch], held: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["slot"].to_numpy() - 1
+            marked = (holders.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(marked == held))
+
+    def strip_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in split(batches, False):
+            none = pa.nulls(batch.num_rows, pa.list_(pa.int32()))
+            yield from strip([batch.append_column("firsts", none).append_column("lasts", none)])
+
+    slotted = docs.withColumn("slot", _slot(HOLDER_BITS))
+    held = slotted.mapInArrow(lambda batches: split(batches, True), docs.schema)
+    return held.join(runs, "doc_id", "left").mapInArrow(strip, schema).unionByName(slotted.mapInArrow(strip_others, schema))
 
 
 def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
