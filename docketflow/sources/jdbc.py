@@ -10,6 +10,7 @@ audit) read one consistent copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from docketflow.schemas import ALL_TABLES
 
@@ -40,9 +41,16 @@ def read_jdbc(
 def extract_table(
     spark: SparkSession, url: str, source_table: str, name: str, out_dir: str, partitions: int, properties: dict[str, str] | None = None
 ) -> DataFrame:
-    """Extract ``source_table`` into ``out_dir/<name>.parquet`` with the declared schema of ``name``."""
+    """Extract ``source_table`` into ``out_dir/<name>.parquet`` with the declared schema of ``name``.
+
+    Ranges need an integer key. A table with a text key, such as the small code
+    lookup, is read by one query.
+    """
     spec = ALL_TABLES[name]
-    df = read_jdbc(spark, url, source_table, spec.key_column, partitions, properties)
+    if isinstance(spec.schema[spec.key_column].dataType, IntegralType):
+        df = read_jdbc(spark, url, source_table, spec.key_column, partitions, properties)
+    else:
+        df = spark.read.jdbc(url, source_table, properties={"preferTimestampNTZ": "true", **(properties or {})})
     typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
     target = f"{out_dir.rstrip('/')}/{name}.parquet"
     typed.write.mode("overwrite").parquet(target)
