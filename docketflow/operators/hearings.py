@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketflow.functions.timeutil import as_date, at_time_of_day, day_start, seconds_of_day
-from docketflow.operators.reminders import CODE_TABLE_MAX_ROWS, with_room_description
-from docketflow.session import bounded_broadcast
+from docketflow.operators.reminders import with_room_description
 from docketflow.sources.tables import Tables, load_tables
 
 
@@ -32,17 +31,18 @@ def week_start(day: Column) -> Column:
 
 def with_type_code(hearings: DataFrame, types: DataFrame) -> DataFrame:
     """Attach EventTypeCode by CaseEventTypeID; NULL when no type matches."""
-    codes = bounded_broadcast(types.select("EventTypeID", "EventTypeCode"), CODE_TABLE_MAX_ROWS)
+    codes = types.select("EventTypeID", "EventTypeCode")
     return hearings.join(codes, hearings["CaseEventTypeID"] == codes["EventTypeID"], "left").drop("EventTypeID")
 
 
 def courtroom_daily_load(t: Tables) -> DataFrame:
-    sessions = t.court_sessions.select("EventID", "CourtRoomCode")
+    """Hearings, cases and sessions per courtroom and day, from one row per session, day and case."""
+    hearings = t.case_hearings.groupBy("EventID", hearing_date().alias("HearingDate"), "CaseID").agg(F.count(F.lit(1)).alias("n"))
     return (
-        t.case_hearings.join(sessions, "EventID")
-        .groupBy("CourtRoomCode", hearing_date().alias("HearingDate"))
+        hearings.join(t.court_sessions.select("EventID", "CourtRoomCode"), "EventID")
+        .groupBy("CourtRoomCode", "HearingDate")
         .agg(
-            F.count(F.lit(1)).alias("HearingCount"),
+            F.sum("n").alias("HearingCount"),
             F.countDistinct("CaseID").alias("CaseCount"),
             F.countDistinct("EventID").alias("SessionCount"),
         )
@@ -75,12 +75,13 @@ def busiest_sessions(t: Tables, top: int = 20) -> DataFrame:
 
 
 def judge_weekly_calendar(t: Tables) -> DataFrame:
-    sessions = t.court_sessions.select("EventID", "CourtRoomCode", "JudgeName")
+    """Hearings, sessions and rooms per judge and week, from one row per session and week."""
+    hearings = t.case_hearings.groupBy("EventID", week_start(hearing_date()).alias("WeekStart")).agg(F.count(F.lit(1)).alias("n"))
     return (
-        t.case_hearings.join(sessions, "EventID")
-        .groupBy("JudgeName", week_start(hearing_date()).alias("WeekStart"))
+        hearings.join(t.court_sessions.select("EventID", "CourtRoomCode", "JudgeName"), "EventID")
+        .groupBy("JudgeName", "WeekStart")
         .agg(
-            F.count(F.lit(1)).alias("HearingCount"),
+            F.sum("n").alias("HearingCount"),
             F.countDistinct("EventID").alias("SessionCount"),
             F.countDistinct("CourtRoomCode").alias("RoomCount"),
         )

@@ -4,8 +4,8 @@ A window partitioned by a key holds each key in one task. When one key may
 hold a large share of all rows (a message with a flood of callbacks), the
 rows are instead range-partitioned on (key, order): a busy key then spans
 several consecutive partitions, each computes its part with a window over
-(key, partition), and a per-(key, partition) summary carries values across
-partition boundaries. Only keys that cross a boundary need a carried value,
+(key, partition), and a small summary carries values across partition
+boundaries. Only keys that cross a boundary need a carried value,
 at most one per partition, so the carried rows are broadcast and the rows
 themselves are not shuffled again to join them. The range-partitioned rows
 are checkpointed first, so every step sees the same boundaries even if a
@@ -33,16 +33,14 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], ou
     ranged = _ranged(df, [key, *order], partitions)
     w = Window.partitionBy(key, "__p").orderBy(*order)
     local = ranged.withColumn(out, F.lag(F.struct(*cols)).over(w))
-    # Last row of every (key, partition); a partition's first row takes the
-    # last row of the key's nearest earlier partition.
-    last = ranged.groupBy(key, "__p").agg(F.max(F.struct(*order, *cols)).alias("__last"))
-    carry = last.select(
-        key,
-        "__p",
-        F.lag(F.struct(*[F.col(f"__last.{c}").alias(c) for c in cols])).over(Window.partitionBy(key).orderBy("__p")).alias("__carry"),
-    ).where(F.col("__carry").isNotNull())
-    # Only a partition's first key can continue from an earlier partition, so
-    # at most one carry row per partition remains: a proven bound to broadcast.
+    # The last row of each partition: if its key goes on in the next partition
+    # that has rows, it precedes the first row there. One row per partition
+    # is few enough for one window and a broadcast, whatever the data's size.
+    last = ranged.groupBy("__p").agg(F.max(F.struct(F.col(key).alias("__key"), *order, *cols)).alias("__last"))
+    before = F.lag("__last").over(Window.orderBy("__p"))
+    carry = last.select("__p", before.alias("__last")).where(F.col("__last").isNotNull()).select(
+        F.col("__last.__key").alias(key), "__p", F.struct(*[F.col(f"__last.{c}").alias(c) for c in cols]).alias("__carry")
+    )
     return (
         local.join(F.broadcast(carry), [key, "__p"], "left")
         .withColumn(out, F.coalesce(F.col(out), F.col("__carry")))

@@ -100,19 +100,25 @@ def preferred_contact_number(phones: DataFrame) -> DataFrame:
     )
 
 
+# A sketch of this many strings has 16384 slots.
+FREQUENT_ITEMS_TRACKED = 10_000
+
+
 def frequent_phone_entries(phones: DataFrame, support: float = 0.01) -> DataFrame:
     """Raw number strings entered more often than ``support`` of all entries.
 
-    Counts are exact: a partially aggregated count per distinct string, with
-    the table's row count as a scalar subquery. Exact counts satisfy any
-    tolerance asked of an approximate heavy-hitters pass.
+    One pass keeps a frequent-items sketch per task, so no string is shuffled.
+    The sketch counts too high by at most 3.5 / 16384 (0.02%) of all entries.
+    The threshold lies 5% below ``support``; strings between the two may appear.
     """
-    total = phones.select(F.count(F.lit(1))).scalar()
+    most = int(1 / (0.95 * support)) + 1
+    found = phones.select(
+        F.expr(f"approx_top_k(PhoneNumber, {most}, {FREQUENT_ITEMS_TRACKED})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
     return (
-        phones.groupBy("PhoneNumber")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > F.lit(support) * total)
-        .select("PhoneNumber", F.col("n").cast("double").alias("ApproxCount"))
+        found.select(F.explode("top").alias("entry"), "total")
+        .where(F.col("entry.count") > F.lit(0.95 * support) * F.col("total"))
+        .select(F.col("entry.item").alias("PhoneNumber"), F.col("entry.count").cast("double").alias("ApproxCount"))
     )
 
 

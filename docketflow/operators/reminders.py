@@ -25,12 +25,9 @@ from pyspark.sql import functions as F
 from docketflow.functions.phones import is_strict_type, is_textable, phone_e164
 from docketflow.functions.timeutil import as_date, day_start
 from docketflow.schemas import CLEAN_REMINDER_COLUMNS, REMINDER_COLUMNS
-from docketflow.session import bounded_broadcast
 from docketflow.sources.tables import Tables, load_tables
 
 LEAD_DAYS = 7
-# Upper bound on rows of a code table that may be broadcast.
-CODE_TABLE_MAX_ROWS = 100_000
 
 
 def due_hearings(hearings: DataFrame, first_day: dt.date, last_day: dt.date, lead_days: int = LEAD_DAYS) -> DataFrame:
@@ -60,7 +57,7 @@ def courtroom_descriptions(lookup: DataFrame, family: str = "CourtRoom") -> Data
 
 def with_room_description(df: DataFrame, lookup: DataFrame, code_col: str = "CourtRoomCode", out: str = "CourtRoom") -> DataFrame:
     """Left-join the CourtRoom description of ``code_col``; unknown codes give NULL."""
-    rooms = bounded_broadcast(courtroom_descriptions(lookup), CODE_TABLE_MAX_ROWS)
+    rooms = courtroom_descriptions(lookup)
     return (
         df.join(rooms, df[code_col] == rooms["LookupCode"], "left")
         .drop("LookupCode")
@@ -76,7 +73,7 @@ def _linked_hearings(t: Tables, hearings: DataFrame, carry: tuple[str, ...] = ()
     cases = t.cases.select("CaseID", "CaseNumber", "FirstDefendantID")
     links = t.case_parties.select(F.col("CaseID").alias("LinkCaseID"), "PartyID", "CasePartyID")
     sessions = t.court_sessions.select("EventID", "CourtRoomCode")
-    types = bounded_broadcast(t.hearing_types.select("EventTypeID", "EventTypeDescription"), CODE_TABLE_MAX_ROWS)
+    types = t.hearing_types.select("EventTypeID", "EventTypeDescription")
     h = hearings.select("CaseID", "EventID", "CaseEventTypeID", "CaseStartDateTime", *carry)
     df = (
         h.join(cases, "CaseID")

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, bounded broadcasts, lineage cuts."""
+"""Session-level helpers: shared work folders, lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,18 +46,6 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when a
-    table is unexpectedly large; beyond the bound the join falls back to a
-    shuffle join that adaptive execution may still convert at run time.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

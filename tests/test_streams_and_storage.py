@@ -109,13 +109,32 @@ def test_hourly_streams_survive_restarts_in_arrival_order(spark, scratch, scale)
     cb_src = _split_into_files(spark, callbacks, f"{scratch}/cb", 4, "ReceivedAt")
     cb_stream = lambda: spark.readStream.schema(callbacks.schema).option("maxFilesPerTrigger", 1).parquet(f"{cb_src}/*")
     _restartable_run(streams.start_delivery_status_hourly, cb_stream, f"{scratch}/cbt", f"{scratch}/cbc")
-    assert_same(streams.delivery_status_hourly(spark, f"{scratch}/cbt"), duck(path), streams.DELIVERY_STATUS_HOURLY_SQL)
+    assert_same(streams.delivery_status_hourly(spark, f"{scratch}/cbt", callbacks), duck(path), streams.DELIVERY_STATUS_HOURLY_SQL)
 
     requests = read_table(spark, path, "webhook_requests")
     rq_src = _split_into_files(spark, requests, f"{scratch}/rq", 4, "ReceivedAt")
     rq_stream = lambda: spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(f"{rq_src}/*")
     _restartable_run(streams.start_request_volume_hourly, rq_stream, f"{scratch}/rqt", f"{scratch}/rqc")
-    assert_same(streams.request_volume_hourly(spark, f"{scratch}/rqt"), duck(path), streams.REQUEST_VOLUME_HOURLY_SQL)
+    assert_same(streams.request_volume_hourly(spark, f"{scratch}/rqt", requests), duck(path), streams.REQUEST_VOLUME_HOURLY_SQL)
+
+
+def test_only_closed_hours_are_published(spark, scratch):
+    """An hour appears once the latest request is an hour past its end, and not before."""
+    start = dt.datetime(2026, 3, 2, 9, 30)
+    schema = "ReceivedAt timestamp, Handler string, RequestID long"
+
+    def publish(*hours):
+        rows = [(start + dt.timedelta(hours=h), "reply", h) for h in hours]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/log")
+        streams.drain(streams.start_request_volume_hourly(stream, f"{scratch}/t", f"{scratch}/c"))
+        return sorted((r["WindowStart"].hour, r["RequestCount"]) for r in streams.request_volume_hourly(spark, f"{scratch}/t").collect())
+
+    assert publish(0, 0, 1) == []
+    assert publish(1, 3) == [(9, 2), (10, 2)]
+    assert publish(3) == [(9, 2), (10, 2)]
+    everything = streams.request_volume_hourly(spark, f"{scratch}/t", spark.read.parquet(f"{scratch}/log")).collect()
+    assert sorted((r["WindowStart"].hour, r["RequestCount"], r["DistinctRequests"]) for r in everything) == [(9, 2, 1), (10, 2, 1), (12, 2, 1)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
