@@ -1,7 +1,8 @@
 """Toxicity by the votes of the nearest labelled documents, found through an inverted index.
 
 Terms are character n-grams within words, so that inflected and disguised forms of an
-insult still share terms with known ones. Only terms that go with toxic labels count,
+insult still share terms with known ones, and longer word beginnings, which tell a stem
+whose n-grams are all common in its language. Only terms that go with toxic labels count,
 weighted by TF-IDF. The labelled documents are indexed by term in blocks, and each block
 keeps the highest weight of every term. That bounds the cosine of all its documents, so
 blocks that cannot reach the nearest neighbours so far are skipped and the result is exact.
@@ -17,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm.arrowtext import split_words, text_slices
+from docketflow.llm.arrowtext import mix, split_words, text_slices
 from docketflow.llm.labelled import held_out, labelled_texts
-from docketflow.llm.language_id import word_ngrams
+from docketflow.llm.language_id import ORDER, word_ngrams
 from docketflow.sources.tables import table_path
 
 MAX_EXAMPLES = 20_000
@@ -28,7 +29,22 @@ NEIGHBOURS = 15
 BLOCK = 64
 MIN_TOXIC_TEXTS = 4
 MIN_CHI_SQUARE = 30.0
-MIN_RATIO = 5.0
+MIN_RATIO = 3.0
+BEGINNINGS = range(ORDER + 1, 2 * ORDER + 1)
+
+
+def word_terms(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of every word and hashes of its beginnings of 5 to 8 letters, and the index of the word of each."""
+    grams, word = word_ngrams(vocabulary)
+    ends = np.flatnonzero(grams & np.uint64(0xFFFF) == 0)
+    starts = np.append(0, ends[:-1] + 1)[: len(ends)]
+    terms, words = [grams], [word]
+    for size in BEGINNINGS:
+        long = starts[ends - starts >= size]
+        # The first and the last n-gram of a beginning cover all its letters.
+        terms.append(mix(mix(grams[long + ORDER - 1]) + np.uint64(size)) + grams[long + size - 1])
+        words.append(word[long])
+    return np.concatenate(terms), np.concatenate(words)
 
 
 def _held_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,7 +53,7 @@ def _held_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
     Given sorted ``known`` terms, only those count and are told by their index.
     """
     words = split_words(texts)
-    terms, word = word_ngrams(words.vocabulary)
+    terms, word = word_terms(words.vocabulary)
     if known is not None:
         at = np.minimum(np.searchsorted(known, terms), max(0, len(known) - 1))
         is_known = known[at] == terms if len(known) else np.zeros(len(terms), bool)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from docketflow.llm import language_id, quality_neighbours, toxicity_neighbours
 from tests.conftest import table_dir
@@ -24,6 +25,15 @@ def test_held_out_accuracy(spark, run, column, label, least):
     assert found.where("score is null or score < 0 or score > 1").isEmpty()
 
 
+def test_toxic_texts_are_found_in_every_language(spark):
+    folder = table_dir("sf0.1")
+    labels, docs = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("labels", "documents"))
+    toxic = labels.where("toxic = 1").select("doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    found = toxicity_neighbours.score_documents(spark, folder).where("held_out").join(toxic, "doc_id")
+    recall = {r["lang"]: r["recall"] for r in found.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
+    assert len(recall) == 4 and min(recall.values()) >= 0.5, recall
+
+
 def test_kneser_ney_shares_sum_to_one():
     keys, _ = language_id.word_ngrams(language_id.pa.array(["banana", "bandana", "nab"]))
     grams, counts = np.unique(keys, return_counts=True)
