@@ -1,10 +1,11 @@
 """Packing of tokenised documents into training sequences of a fixed number of tokens.
 
-Each task tokenises its documents and packs their pieces best-fit decreasing.
-Nearly full sequences are final. The others become items of the next round, in
-which the open sequences of a few tasks meet and are packed again, and so on up a
+Documents are tokenised where they lie. Then their pieces are dealt out, so that every
+task gets pieces of all lengths however the documents are stored, and packs them best-fit
+decreasing. Nearly full sequences are final. The others become items of the next round,
+in which the open sequences of a few tasks meet and are packed again, and so on up a
 tree. A task passes on a bounded number of open sequences, so that no round grows
-with the corpus. Only piece lengths and places move between tasks, never tokens.
+with the corpus. Only piece lengths and places move between these tasks, never tokens.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ END_OF_DOCUMENT = 0
 SLACK = 8
 FAN_IN = 16
 MAX_OPEN = 256
+PIECES_A_TASK = 50_000
 ENCODED_AT_ONCE = 1 << 16
 
 
@@ -174,24 +176,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bo
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = Encoder(tokenizer), TaskContext.get().partitionId()
-        made = 0
-        pieces: list[pa.RecordBatch] = []
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            nonlocal made
-            bins, places, fill = best_fit(np.concatenate([x["length"].to_numpy() for x in pieces]), capacity)
-            is_open, at = _still_open(fill, capacity), 0
-            for x in pieces:
-                own = bins[at : at + len(x)]
-                columns = {n: x[n] for n in x.schema.names} | {
-                    "bin": (task << 33) + made + own, "offset": places[at : at + len(x)], "fill": fill[own], "open": pa.array(is_open[own]), "task": np.full(len(x), task, np.int64),
-                }
-                at += len(x)
-                yield pa.record_batch(columns)
-            made += len(fill)
-            pieces.clear()
-
+        encoder, made = Encoder(tokenizer), TaskContext.get().partitionId() << 33
         for batch in text_slices(batches):
             owner, rows, kept = [], [], []
             for doc, ids in enumerate(encoder.encode(batch["text"])):
@@ -203,16 +188,16 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bo
                     if with_ids:
                         kept.append(part.astype(np.int32))
             columns = np.array(rows, np.int64).reshape(-1, 4).T
+            by_length = np.argsort(columns[2], kind="stable")  # pieces of neighbouring numbers go to different tasks
+            numbers = np.empty(len(rows), np.int64)
+            numbers[by_length] = made + np.arange(len(rows))
+            made += len(rows)
             found = {"doc_id": batch["doc_id"].take(pa.array(owner, pa.int64())), "piece": columns[0].astype(np.int32)}
             found |= dict(zip(("start", "length", "ids_crc32"), map(np.ascontiguousarray, columns[1:])))
-            pieces.append(pa.record_batch(found | ({"ids": pa.array(kept, pa.list_(pa.int32()))} if with_ids else {})))
-            if with_ids or sum(map(len, pieces)) > 1_000_000:
-                yield from packed()
-        if pieces:
-            yield from packed()
+            yield pa.record_batch(found | ({"ids": pa.array(kept, pa.list_(pa.int32()))} if with_ids else {}) | {"bin": numbers})
 
     fields = f"doc_id {key}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    placed = cut_lineage(docs.select("doc_id", "text").mapInArrow(run, f"{fields}, bin long, offset long, fill long, open boolean, task long"))
+    pieces = cut_lineage(docs.select("doc_id", "text").mapInArrow(run, f"{fields}, bin long"))
     own = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,25 +210,24 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bo
             first[bins[places == 0]] = names[rows][places == 0]  # a merged bin has the name of its first part
             yield pa.record_batch({"bin": names[rows], "into": first[bins], "shift": places, "fill": fill[bins], "open": pa.array(_still_open(fill, capacity)[bins]), "task": tasks[rows]})
 
-    tasks = placed.rdd.getNumPartitions()
-    still = placed.where("open and offset = 0").select("bin", "fill", "task")
+    # At first every piece is a bin of its own.
+    tasks = max(1, -(-pieces.count() // PIECES_A_TASK))
+    first_task = F.pmod(F.xxhash64(F.shiftright("bin", 33)), F.lit(tasks))
+    still = pieces.select("bin", F.col("length").alias("fill"), F.pmod(first_task + F.col("bin"), F.lit(tasks)).alias("task"))
     moves = None
-    while tasks > 1:
-        tasks = -(-tasks // FAN_IN)
-        merged = still.withColumn("task", F.floor(F.col("task") / FAN_IN)).repartition("task").mapInArrow(merge, "bin long, into long, shift long, fill long, open boolean, task long")
-        merged = cut_lineage(merged)
-        still = merged.where("open and shift = 0").select("bin", "fill", "task")
+    while True:
+        merged = cut_lineage(still.repartition("task").mapInArrow(merge, "bin long, into long, shift long, fill long, open boolean, task long"))
         step = merged.where("bin <> into").select("bin", "into", "shift")
         if moves is not None:
             after = step.select(F.col("bin").alias("into"), F.col("into").alias("last"), F.col("shift").alias("more"))
             earlier = moves.join(after, "into", "left").select("bin", F.coalesce("last", "into").alias("into"), (F.col("shift") + F.coalesce("more", F.lit(0))).alias("shift"))
             step = earlier.unionByName(step)
         moves = step
-    if moves is None:
-        return placed.select(*own, F.col("bin").alias("sequence_id"), "offset")
-    return placed.join(moves, "bin", "left").select(
-        *own, F.coalesce("into", "bin").alias("sequence_id"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")
-    )
+        if tasks == 1:
+            break
+        tasks = -(-tasks // FAN_IN)
+        still = merged.where("open and shift = 0").select("bin", "fill", F.floor(F.col("task") / FAN_IN).alias("task"))
+    return pieces.join(moves, "bin", "left").select(*own, F.coalesce("into", "bin").alias("sequence_id"), F.coalesce("shift", F.lit(0)).alias("offset"))
 
 
 def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -104,6 +104,13 @@ def test_packed_ids_make_up_the_documents(spark, tokenizer):
     assert packing.pack(docs.limit(0), tokenizer).isEmpty()
 
 
+def test_sequences_are_full_when_documents_are_stored_by_length(spark, tokenizer):
+    long, short = "a " * 38, "a " * 10  # 40 and 12 tokens
+    docs = spark.range(0, 1200, numPartitions=12).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 400, long).otherwise(short).alias("text"))
+    rows = packing.pack(docs, tokenizer, capacity=64).select("length", "sequence_id").collect()
+    assert len({r["sequence_id"] for r in rows}) <= 1.03 * sum(r["length"] for r in rows) / 64 + 1
+
+
 def test_archives_round_trip(spark, scratch):
     page = "<p>" + "text " * 50
     pages = [(k, f"http://x/{k}\n é", page if k % 3 else f"{page}{k}") for k in range(2, 300)]
