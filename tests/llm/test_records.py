@@ -152,3 +152,15 @@ def test_pipeline_keeps_clean_documents_once(spark, scratch):
         assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(20))
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(20))
+
+
+def test_pipeline_chooses_rows_not_ids(spark, scratch):
+    text = lambda seed: " ".join(f"the w{(seed * 7919 + k * k) % 100_003}" for k in range(60))
+    rows = [(1, text(1)), (1, text(1)), (1, text(2)), (None, text(1)), (None, text(3)), (None, text(3)), (7, text(4)), (6, text(4)), (None, text(900)), (6, text(900))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, text(900))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    key = lambda row: (row[0] or 0, row[1])
+    once = sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()), key=key)
+    assert once == sorted([(1, text(1)), (1, text(2)), (None, text(3)), (6, text(4)), (6, text(900))], key=key)
+    clean = corpus_pipeline.drop_contaminated_documents(spark, docs, scratch).collect()
+    assert sorted(map(tuple, clean), key=key) == sorted(rows[:8], key=key)
