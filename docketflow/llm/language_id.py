@@ -126,13 +126,12 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"lang": pa.array([name] * int(seen.sum()), pa.string()), "gram": distinct[seen].view(np.int64), "n": counts[seen]})
 
 
-def train(labelled: DataFrame, max_ngrams: int = 4_000_000, calibration_texts: int = 20_000, accepted: float = 0.995) -> LanguageModels:
+def train(labelled: DataFrame, max_ngrams: int = 4_000_000, accepted: float = 0.995) -> LanguageModels:
     """Fit the models on all rows of ``labelled`` (``text``, ``lang``), rows with a null in either aside.
 
     N-gram counts cover every text; the models keep the ``max_ngrams`` most
     frequent ones. A language's limit is the cross-entropy that the share
-    ``accepted`` of its own texts stays below, taken from a sample of about
-    ``calibration_texts`` texts.
+    ``accepted`` of its own texts stays below, taken over all of them.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     grams = (
@@ -146,9 +145,7 @@ def train(labelled: DataFrame, max_ngrams: int = 4_000_000, calibration_texts: i
     alphabet = len(np.unique(_last(keys, 1))) + 1
     found = LanguageModels(languages, [KneserNey(keys[names == x], counts[names == x], alphabet) for x in languages], np.full(len(languages), np.inf))
     if languages:
-        every = max(1, labelled.count() // calibration_texts)
-        sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-        own = identify(sample, found, keep=["lang"]).where("lang = best_lang").groupBy("lang").agg(F.percentile_approx("cross_entropy", accepted).alias("most"))
+        own = identify(labelled, found, keep=["lang"]).where("lang = best_lang").groupBy("lang").agg(F.percentile_approx("cross_entropy", accepted).alias("most"))
         most = {r["lang"]: r["most"] for r in own.collect()}
         found.limits = np.array([most.get(x, np.inf) for x in languages])
     return found

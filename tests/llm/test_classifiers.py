@@ -54,6 +54,13 @@ def test_language_of_odd_rows(spark):
     assert {r["best_lang"] for r in language_id.identify(docs, language_id.train(docs.limit(0)), ["doc_id"]).collect()} == {"und"}
 
 
+def test_rare_languages_reject_texts_too(spark):
+    common = spark.range(400_000).select(F.concat(F.lit("the cat "), "id").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([("der Hund", "de"), ("el perro", "es"), ("le chien", "fr")], "text string, lang string")
+    models = language_id.train(common.unionByName(rare))
+    assert models.languages == ["de", "en", "es", "fr"] and np.isfinite(models.limits).all()
+
+
 @pytest.mark.parametrize("module, label", [(quality_neighbours, "quality"), (toxicity_neighbours, "toxic")])
 def test_scores_of_odd_rows_and_empty_tables(spark, module, label):
     docs = spark.createDataFrame(ODD, "doc_id long, text string")
