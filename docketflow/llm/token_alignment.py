@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docketflow.llm.arrowtext import text_slices
+from docketflow.llm.arrowtext import sum_by_text, text_slices
 from docketflow.session import fresh_dir
 from docketflow.sources.tables import table_path
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 6 << 20
 ALIGNED_AT_ONCE = 1 << 16
 # A space between two other characters: neither tokenizer joins what it separates.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -171,25 +171,25 @@ def alignments(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 found = pa.record_batch({"n_a": pa.array([], pa.int64()), "n_b": pa.array([], pa.int64()), "groups": pa.array([], pa.large_string()), "links": pa.array([], pa.list_(pa.int64()))})
             else:
                 found = pa.Table.from_batches([aligner.align_parts(c) for c in _chunks(coded.dictionary.to_pylist())]).combine_chunks().to_batches()[0]
-            links, sizes = found["links"].flatten().to_numpy(), pc.list_value_length(found["links"]).to_numpy(zero_copy_only=False)
-            starts = np.cumsum(sizes) - sizes
-            spelt = found["groups"].is_valid().to_numpy(zero_copy_only=False)
-            n_a, n_b = found["n_a"].to_numpy(), found["n_b"].to_numpy()
-            rows = []
-            for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
-                mine = codes[start:end]
-                if start == end or not spelt[mine].all():
-                    rows.append((0, 0, 0, "", [], []))
-                    continue
+            # A text with a part that is not spelt has null groups, as joining keeps nulls.
+            groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found["groups"].take(coded.indices)), pa.scalar(";", pa.large_string()))
+            spelt = groups.is_valid().to_numpy(zero_copy_only=False)
+            counts = np.stack([found["n_a"].to_numpy(), found["n_b"].to_numpy(), pc.list_value_length(found["links"]).to_numpy(zero_copy_only=False)], 1)
+            totals = sum_by_text(counts[codes], ends) * spelt[:, None]
+            links, sizes = found["links"].flatten().to_numpy(), counts[:, 2]
+            starts, kept = np.cumsum(sizes) - sizes, [(np.zeros(0, np.int64),) * 2]
+            for start, end, whole in zip(ends[:-1].tolist(), ends[1:].tolist(), spelt.tolist()):
+                mine = codes[start:end] if whole else codes[:0]
                 many = sizes[mine]
                 at = np.arange(many.sum()) + np.repeat(starts[mine] - (np.cumsum(many) - many), many)
-                pairs, times = np.unique(links[at], return_counts=True)
-                groups = ";".join(found["groups"].take(pa.array(mine)).to_pylist())
-                rows.append((int(n_a[mine].sum()), int(n_b[mine].sum()), len(at), groups, pairs, times))
-            columns = list(zip(*rows)) if rows else [[]] * 6
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            names = ("n_a", "n_b", "n_groups", "groups", "pairs", "times")
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | {n: pa.array(list(c), t) for n, c, t in zip(names, columns, types)})
+                kept.append(np.unique(links[at], return_counts=True))
+            pairs, times = (np.concatenate(x) for x in zip(*kept))
+            lists = pa.array(np.cumsum([len(x) for x, _ in kept]), pa.int32())
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"], **{n: pa.array(np.ascontiguousarray(c)) for n, c in zip(("n_a", "n_b", "n_groups"), totals.T)},
+                "groups": pc.fill_null(groups, "").cast(pa.string()),
+                "pairs": pa.ListArray.from_arrays(lists, pa.array(pairs)), "times": pa.ListArray.from_arrays(lists, pa.array(times)),
+            })
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>")
 
