@@ -9,10 +9,9 @@ of run dates in one pass.
 
 Plan shape: the hearing fact table is filtered on its start time first (the
 range reaches the Parquet scan), then joined outward to cases, the
-first-defendant link, phones and sessions. The two fixed code tables are
-broadcast behind a row-count bound; everything else is left to adaptive
-execution, which broadcasts the filtered hearings when they are small and
-splits skewed join keys (for example a standing session) when they are not.
+first-defendant link, phones and sessions. Adaptive execution broadcasts the
+sides that are small, such as code tables or one day's hearings, and
+splits skewed join keys (for example a standing session) otherwise.
 """
 
 from __future__ import annotations
@@ -154,15 +153,18 @@ def clean_reminder_list(t: Tables, as_of: dt.date | str | None = None, lead_days
     return df.select(*CLEAN_REMINDER_COLUMNS).distinct()
 
 
-def clean_reminder_backfill(t: Tables, first_day: dt.date | str, last_day: dt.date | str, lead_days: int = LEAD_DAYS) -> DataFrame:
-    """``clean_reminder_list`` for every run date in a range, tagged RunDate."""
-    first, last = as_date(first_day), as_date(last_day)
+def reminder_contacts(t: Tables, first: dt.date, last: dt.date, lead_days: int = LEAD_DAYS) -> tuple[DataFrame, DataFrame]:
+    """The due hearings of every run date in a range with their first defendant, and those defendants' textable numbers."""
     hearings = due_hearings(t.case_hearings, first, last, lead_days).withColumn(
         "RunDate", F.date_sub(F.to_date("CaseStartDateTime"), lead_days)
     )
-    linked = _linked_hearings(t, hearings, ("RunDate",))
-    df = linked.join(textable_numbers(_phones_of(t, hearings)), "PartyID")
-    return df.select("RunDate", *CLEAN_REMINDER_COLUMNS).distinct()
+    return _linked_hearings(t, hearings, ("RunDate",)), textable_numbers(_phones_of(t, hearings))
+
+
+def clean_reminder_backfill(t: Tables, first_day: dt.date | str, last_day: dt.date | str, lead_days: int = LEAD_DAYS) -> DataFrame:
+    """``clean_reminder_list`` for every run date in a range, tagged RunDate."""
+    linked, numbers = reminder_contacts(t, as_date(first_day), as_date(last_day), lead_days)
+    return linked.join(numbers, "PartyID").select("RunDate", *CLEAN_REMINDER_COLUMNS).distinct()
 
 
 def daily_reminder_volume(t: Tables, first_day: dt.date | str, last_day: dt.date | str, lead_days: int = LEAD_DAYS) -> DataFrame:

@@ -155,7 +155,15 @@ MESSAGING_TABLES: dict[str, TableSpec] = {
     ),
 }
 
-ALL_TABLES: dict[str, TableSpec] = {**COURT_TABLES, **MESSAGING_TABLES}
+# What came of each hearing, in order of entry. RecordedAt is court-local wall-clock time.
+OUTCOME_TABLES: dict[str, TableSpec] = {
+    "hearing_outcomes": TableSpec(
+        "hearing_outcomes",
+        _schema(("OutcomeID", L), ("CaseEventID", L), ("Outcome", S), ("RecordedAt", T.TimestampNTZType())),
+    ),
+}
+
+ALL_TABLES: dict[str, TableSpec] = {**COURT_TABLES, **MESSAGING_TABLES, **OUTCOME_TABLES}
 
 # Columns of the reminder list, in output order.
 REMINDER_COLUMNS = [

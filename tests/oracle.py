@@ -10,7 +10,7 @@ import duckdb
 TABLES = [
     "lookup_codes", "hearing_types", "parties", "cases", "case_parties", "party_phones",
     "court_sessions", "case_hearings", "sent_messages", "status_callbacks",
-    "inbound_replies", "webhook_requests",
+    "inbound_replies", "webhook_requests", "hearing_outcomes",
 ]
 
 
