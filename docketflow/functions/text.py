@@ -23,7 +23,3 @@ def collapse_ws(col: Column | str) -> Column:
     """Trim, then collapse inner runs of white space to one space."""
     return F.regexp_replace(trim_ws(col), r"\s+", " ")
 
-
-def blank_to_null(col: Column | str) -> Column:
-    c = _c(col)
-    return F.when(trim_ws(c) != "", c)

@@ -64,7 +64,3 @@ def seconds_of_day(ts: Column | str) -> Column:
     c = _c(ts)
     return (F.hour(c) * 3600 + F.minute(c) * 60 + F.floor(F.second(c))).cast("long")
 
-
-def utc_day_number(instant: Column | str) -> Column:
-    """Whole days since 1970-01-01 UTC, for bucketing instants by day."""
-    return F.floor(F.unix_micros(_c(instant)) / F.lit(86_400_000_000)).cast("long")

@@ -22,7 +22,6 @@ from docketflow.operators.reminders import CLEAN_REMINDER_LIST_SQL, clean_remind
 from docketflow.sources.tables import Tables, load_tables
 
 FAILED_STATUSES = ("undelivered", "failed")
-PENDING_STATUSES = ("accepted", "queued", "sent")
 REPLY_LOOKBACK_DAYS = 7
 
 

@@ -8,18 +8,16 @@
   NULL, white space and quotes survive, and zoneless times do not shift.
 * ``append_batch`` appends a batch by column name into its own folder, named
   by batch id, so a rerun replaces rather than duplicates it.
-* ``VersionedTable`` keeps versions of a table that share unchanged
-  partitions, and commits a merge by adding one commit file, so readers see
-  the old or the new table, never a mix, and a batch already applied is
-  skipped.
+* ``merge_batch`` adds changed and new rows as a numbered batch, and
+  ``read_merged`` takes each key's row from the latest finished batch, so
+  readers see a batch wholly or not at all.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,113 +161,50 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: str, schema: T.StructT
     return True
 
 
+def _finished_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the batches that were written to the end."""
+    names = sorted(n for n in fs.list_names(spark, table_dir) if n.startswith("batch="))
+    return [f"{table_dir}/{n}" for n in names if fs.exists(spark, f"{table_dir}/{n}/_SUCCESS")]
+
+
 def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_dir).select(*[f.name for f in schema.fields])
+    """The rows of all finished batches."""
+    batches = _finished_batches(spark, table_dir)
+    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------------------
-# Versioned merges.
-
+# Merges: the latest batch that holds a key has its row.
 
-class VersionedTable:
-    """A table stored as numbered versions, each made by one commit file.
 
-    A merge writes the partitions it changes into a data folder of its own, then
-    adds the commit ``<version>.<batch id>``, which names the data folder of every
-    partition (unchanged ones keep theirs). The highest version is the table. A
-    commit appears complete by a rename and nothing is deleted or reused, so after
-    an interruption at any point readers see the old or the new table. The names
-    of the commits tell which batches are applied. One job at a time may merge.
+def merge_batch(df: DataFrame, table_dir: str, batch_id: str, schema: T.StructType, key: str) -> bool:
+    """Add new rows and new versions of rows to a merged table, once per ``batch_id``.
 
-    ``partition`` is an expression over the table's columns (for hearings,
-    the hearing day). A merge rewrites only the partitions where its keys
-    live now and where the batch puts them, so a day's reschedules rewrite a
-    few days rather than the whole table. Without it the table is one
-    partition and every merge rewrites it.
+    Batches are numbered in the order they are added. Within a batch, one row per key survives (the
+    greatest, so a rerun gives the same). Returns False if the batch is already merged. One job at a time may merge.
     """
-
-    PART = "__part"
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, partition: Column | None = None):
-        self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
-        self.partition = partition if partition is not None else F.lit("all")
-
-    def _part(self) -> Column:
-        # Folder-safe text; values that map to the same text simply share a partition.
-        text = F.regexp_replace(self.partition.cast("string"), "[^A-Za-z0-9_.-]", "_")
-        return F.coalesce(text, F.lit("none"))
-
-    def _commits(self) -> dict[int, str]:
-        """File names of all commits by version."""
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if not n.endswith(".tmp")]
-        return {int(n.partition(".")[0]): n for n in names}
-
-    def _manifest(self) -> dict[str, str]:
-        """The data folder of each partition of the current version."""
-        commits = self._commits()
-        text = fs.read_text(self.spark, f"{self.root}/commits/{commits[max(commits)]}") if commits else ""
-        return dict(line.split("\t") for line in (text or "").splitlines() if line)
-
-    def read(self, parts: set[str] | None = None) -> DataFrame:
-        """The current table, or only the given partitions of it."""
-        manifest = self._manifest()
-        paths = [
-            f"{self.root}/data/{v}/{self.PART}={p}" for p, v in sorted(manifest.items()) if parts is None or p in parts
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _commit(self, df: DataFrame, touched: set[str] | None, batch_id: str) -> None:
-        """Write ``df`` (with the partition column) as the new rows of ``touched`` (None: all)."""
-        version = max(self._commits(), default=0) + 1
-        folder = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        rows = df.select(*[f.name for f in self.schema.fields], self.PART)
-        # By range first: a task writes a few partitions, not a small file into each.
-        rows = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.PART, self.key)
-        rows.write.partitionBy(self.PART).parquet(f"{self.root}/data/{folder}")
-        names = fs.list_names(self.spark, f"{self.root}/data/{folder}")
-        manifest = {} if touched is None else {p: v for p, v in self._manifest().items() if p not in touched}
-        manifest |= {n.split("=", 1)[1]: folder for n in names if n.startswith(f"{self.PART}=")}
-        text = "".join(f"{p}\t{v}\n" for p, v in sorted(manifest.items()))
-        fs.write_text(self.spark, f"{self.root}/commits/{version:08d}.{quote(batch_id, safe='')}", text)
-
-    def initialise(self, df: DataFrame, batch_id: str = "initial") -> None:
-        if not self._commits():
-            self._commit(df.withColumn(self.PART, self._part()), None, batch_id)
-
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Upsert ``batch`` by key; returns False when ``batch_id`` is already applied.
-
-        Within a batch, one row per key survives (the greatest, deterministically).
-        """
-        if batch_id in {unquote(n.partition(".")[2]) for n in self._commits().values()}:
-            return False
-        cols = [f.name for f in self.schema.fields]
-        others = [c for c in cols if c != self.key]
-        incoming = (
-            batch.groupBy(self.key)
-            .agg(F.max(F.struct(*others)).alias("__r"))
-            .select(self.key, *[F.col(f"__r.{c}").alias(c) for c in others])
-            .withColumn(self.PART, self._part())
-        )
-        keys = incoming.select(self.key)
-        # Partitions holding a changed key now (only the key and partition
-        # columns are read), plus those the batch writes to. At most one row
-        # per partition reaches the driver.
-        current = self.read().select(self.key, self._part().alias(self.PART))
-        moved_from = current.join(keys, self.key, "left_semi").select(self.PART)
-        touched = {r[0] for r in moved_from.unionByName(incoming.select(self.PART)).distinct().collect()}
-        kept = self.read(touched).join(keys, self.key, "left_anti").withColumn(self.PART, self._part())
-        self._commit(kept.unionByName(incoming), touched, batch_id)
-        return True
-
-
-def hearing_store(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored hearing table, versioned by merge and partitioned by hearing day."""
-    return VersionedTable(
-        spark, root, COURT_TABLES["case_hearings"].schema, "CaseEventID", partition=F.to_date("CaseStartDateTime")
+    spark = df.sparkSession
+    names = [n for n in fs.list_names(spark, table_dir) if n.startswith("batch=")]
+    name = quote(batch_id, safe="")
+    if any(folder.rpartition("/")[2].partition(".")[2] == name for folder in _finished_batches(spark, table_dir)):
+        return False
+    number = max((int(n[len("batch="):].partition(".")[0]) for n in names), default=0) + 1
+    others = [f.name for f in schema.fields if f.name != key]
+    latest = df.groupBy(key).agg(F.max(F.struct(*others)).alias("row"))
+    latest.select(*[F.col(f.name if f.name == key else f"row.{f.name}").cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(
+        f"{table_dir}/batch={number:08d}.{name}"
     )
+    return True
+
+
+def read_merged(spark: SparkSession, table_dir: str, schema: T.StructType, key: str) -> DataFrame:
+    """The merged table: for each key its row in the latest finished batch."""
+    batches = _finished_batches(spark, table_dir)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType())])).option("basePath", table_dir).parquet(*batches)
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*[f.name for f in schema.fields]), "batch").alias("row"))
+    return latest.select("row.*")
 
 
 HEARING_DAY_STORE_SQL = """

@@ -25,32 +25,61 @@ def days(df):
     return sorted((r["CaseEventID"], r["CaseStartDateTime"].day) for r in df.collect())
 
 
-@pytest.mark.parametrize("step", ["write_text", "list_names"])
-def test_an_interrupted_merge_leaves_the_old_table(spark, scratch, monkeypatch, step):
-    table = storage.hearing_store(spark, f"{scratch}/h")
-    table.initialise(hearings(spark, (1, 1), (2, 2)))
-    with monkeypatch.context() as patch:
-        original = getattr(fs, step)
+def merge(spark, table, rows, batch_id):
+    return storage.merge_batch(hearings(spark, *rows), table, batch_id, HEARINGS, "CaseEventID")
 
-        def stop(session, path, *rest):
-            if step == "write_text" or "/data/" in path:
-                raise InterruptedError
-            return original(session, path, *rest)
 
-        patch.setattr(fs, step, stop)
-        with pytest.raises(InterruptedError):
-            table.merge(hearings(spark, (2, 9), (3, 3)), "a")
-    assert days(table.read()) == [(1, 1), (2, 2)]
-    assert table.merge(hearings(spark, (2, 9), (3, 3)), "a")
-    assert days(table.read()) == [(1, 1), (2, 9), (3, 3)]
+def merged(spark, table):
+    return days(storage.read_merged(spark, table, HEARINGS, "CaseEventID"))
+
+
+def test_an_interrupted_merge_leaves_the_old_table(spark, scratch):
+    table = f"{scratch}/h"
+    assert merge(spark, table, [(1, 1), (2, 2)], "first")
+    # What a job leaves that stops while it writes: files, but no mark of success.
+    hearings(spark, (2, 9), (3, 3)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch=00000002.a")
+    assert merged(spark, table) == [(1, 1), (2, 2)]
+    assert storage.read_appended(spark, table, HEARINGS).count() == 2
+    assert merge(spark, table, [(2, 9), (3, 3)], "a")
+    assert merged(spark, table) == [(1, 1), (2, 9), (3, 3)]
 
 
 def test_an_old_batch_does_not_undo_a_newer_one(spark, scratch):
-    table = storage.hearing_store(spark, f"{scratch}/h")
-    table.initialise(hearings(spark, (1, 1)))
-    assert table.merge(hearings(spark, (1, 2)), "a/1") and table.merge(hearings(spark, (1, 3)), "b")
-    assert not table.merge(hearings(spark, (1, 2)), "a/1")
-    assert days(table.read()) == [(1, 3)]
+    table = f"{scratch}/h"
+    assert merge(spark, table, [(1, 1)], "first")
+    assert merge(spark, table, [(1, 2)], "a/1") and merge(spark, table, [(1, 3)], "b")
+    assert not merge(spark, table, [(1, 2)], "a/1")
+    assert merged(spark, table) == [(1, 3)]
+
+
+@pytest.mark.parametrize("step", ["started", "write", "clear", "finished"])
+def test_a_stopped_rerun_is_made_up_for_by_the_next_run(spark, scratch, monkeypatch, step):
+    t, first, last = load_tables(spark, table_dir("sf0.01")), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    store, queue = f"{scratch}/days", f"{scratch}/queue"
+    storage.write_hearing_days(t.case_hearings, store)
+    publishing.publish_reminders(t, store, queue, first, last)
+    rows = lambda: sorted(map(repr, publishing.read_queue(spark, queue).collect()))
+    before = rows()
+    assert before
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        if step == "write":
+            patch.setattr(publishing, "clean_reminder_backfill", stop)
+        elif step == "clear":
+            patch.setattr(publishing, "clear_days", stop)
+        else:
+            write = fs.write_text
+            patch.setattr(fs, "write_text", lambda s, path, text: stop() if path.endswith(f"{last}.000002.{step}") else write(s, path, text))
+        with pytest.raises(InterruptedError):
+            publishing.publish_reminders(t, store, queue, first, last, rerun=True)
+    if step == "write":  # as if it had stopped after the old rows were gone
+        storage.clear_days(spark, queue, "RunDate", [first, last], publishing.StructType.fromDDL(publishing.QUEUE_SCHEMA))
+    again = publishing.publish_reminders(t, store, queue, first, last)
+    assert again == ([first] if step == "started" else [last] if step == "finished" else [first, last])
+    assert rows() == before
 
 
 def test_a_moved_hearing_leaves_its_old_day(spark, scratch):

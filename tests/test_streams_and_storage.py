@@ -62,6 +62,18 @@ def test_latest_message_status_reads_from_snapshots(spark, scratch):
     assert_same(streams.latest_message_status(spark, f"{scratch}/t"), duck(path), streams.LATEST_MESSAGE_STATUS_SQL)
 
 
+def test_a_copy_of_a_callback_counts_once_however_late_it_comes(spark, scratch):
+    callbacks = read_table(spark, table_dir("sf0.001"), "status_callbacks").dropDuplicates(["CallbackID"])
+    stream = lambda: spark.readStream.schema(callbacks.schema).parquet(f"{scratch}/log")
+    for _ in range(3):
+        callbacks.write.mode("append").parquet(f"{scratch}/log")
+        query = streams.start_latest_message_status(stream(), f"{scratch}/t", f"{scratch}/c")
+        streams.drain(query)
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+    counted = streams.latest_message_status(spark, f"{scratch}/t").agg(F.sum("CallbackCount")).first()[0]
+    assert counted == callbacks.count()
+
+
 def test_reply_attribution_stream_matches_sql(spark, scratch):
     path = table_dir("sf0.01")
     replies = read_table(spark, path, "inbound_replies")
@@ -183,47 +195,23 @@ def test_hearing_day_store_reads_only_its_days(spark, scratch):
     ).count()
 
 
-def test_versioned_merge_is_idempotent_and_whole(spark, scratch):
-    schema = COURT_TABLES["case_hearings"].schema
-    base = [(1, 1, 1, 1, dt.datetime(2026, 1, 5, 9)), (2, 1, 1, 1, dt.datetime(2026, 1, 6, 9))]
-    table = storage.VersionedTable(spark, f"{scratch}/v", schema, "CaseEventID")
-    table.initialise(spark.createDataFrame(base, schema))
-    batch = spark.createDataFrame([(2, 1, 1, 1, dt.datetime(2026, 1, 13, 9)), (3, 2, 1, 1, dt.datetime(2026, 1, 7, 9))], schema)
-    assert table.merge(batch, "b1")
-    first = norm_rows(table.read().collect())
-    assert not table.merge(batch, "b1")
-    assert norm_rows(table.read().collect()) == first
-    assert len(first) == 3
-
-
-def test_day_partitioned_merge_rewrites_only_touched_days(spark, scratch):
-    schema = COURT_TABLES["case_hearings"].schema
+def test_merge_is_idempotent_and_whole(spark, scratch):
+    schema, table = COURT_TABLES["case_hearings"].schema, f"{scratch}/v"
     base = [
         (1, 1, 1, 1, dt.datetime(2026, 1, 5, 9)),
         (2, 1, 1, 1, dt.datetime(2026, 1, 6, 9)),
         (3, 2, 1, 1, dt.datetime(2026, 1, 7, 9)),
         (4, 2, 1, 1, None),
     ]
-    table = storage.hearing_store(spark, f"{scratch}/h")
-    table.initialise(spark.createDataFrame(base, schema))
-    # Hearing 2 moves from Jan 6 to Jan 13, hearing 5 is new on Jan 7; Jan 5 and the NULL day are untouched.
-    batch = spark.createDataFrame(
-        [(2, 1, 1, 1, dt.datetime(2026, 1, 13, 9)), (5, 3, 1, 1, dt.datetime(2026, 1, 7, 10))], schema
-    )
-    assert table.merge(batch, "b1")
-    assert not table.merge(batch, "b1")
-    got = sorted((r["CaseEventID"], r["CaseStartDateTime"]) for r in table.read().collect())
-    assert got == [
-        (1, dt.datetime(2026, 1, 5, 9)), (2, dt.datetime(2026, 1, 13, 9)), (3, dt.datetime(2026, 1, 7, 9)),
-        (4, None), (5, dt.datetime(2026, 1, 7, 10)),
-    ]
-    first, second = sorted(os.listdir(f"{scratch}/h/data"))
-    commits = sorted(n for n in os.listdir(f"{scratch}/h/commits") if not n.startswith("."))
-    assert commits == ["00000001.initial", "00000002.b1"]
-    manifest = dict(line.split("\t") for line in open(f"{scratch}/h/commits/{commits[1]}").read().splitlines())
-    assert manifest == {"2026-01-05": first, "none": first, "2026-01-07": second, "2026-01-13": second}
-    rewritten = sorted(n for n in os.listdir(f"{scratch}/h/data/{second}") if n.startswith("__part="))
-    assert rewritten == ["__part=2026-01-07", "__part=2026-01-13"]
+    merge = lambda rows, batch_id: storage.merge_batch(spark.createDataFrame(rows, schema), table, batch_id, schema, "CaseEventID")
+    assert merge(base, "initial")
+    # Hearing 2 moves from Jan 6 to Jan 13, hearing 5 is new on Jan 7; the others stay.
+    batch = [(2, 1, 1, 1, dt.datetime(2026, 1, 13, 9)), (5, 3, 1, 1, dt.datetime(2026, 1, 7, 10))]
+    assert merge(batch, "b1")
+    first = norm_rows(storage.read_merged(spark, table, schema, "CaseEventID").collect())
+    assert first == norm_rows([base[0], batch[0], *base[2:], batch[1]])
+    assert not merge(batch, "b1")
+    assert norm_rows(storage.read_merged(spark, table, schema, "CaseEventID").collect()) == first
 
 
 def test_append_batch_records_batches(spark, scratch):
