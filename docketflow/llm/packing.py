@@ -34,6 +34,8 @@ FAN_IN = 16
 MAX_OPEN = 256
 PIECES_A_TASK = 50_000
 ENCODED_AT_ONCE = 1 << 16
+SLICE_BYTES = 32 << 20
+KNOWN_BYTES = 48 << 20  # of words and ids that a task remembers
 
 
 @cache
@@ -65,6 +67,8 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer, self.sizes = _tokenizer(path)
+        self.known = pa.array([], pa.large_string())
+        self.known_ids, self.known_counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each has."""
@@ -72,7 +76,18 @@ class Encoder:
         return np.concatenate([*found, np.zeros(0, np.uint32)]), np.array([len(x) for x in found], np.int64)
 
     def _parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """As ``_ids``, for parts that each follow a space."""
+        """As ``_ids``, for different parts that each follow a space. Those of earlier calls are not encoded again."""
+        at = pc.fill_null(pc.index_in(parts, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = parts.filter(pa.array(at < 0))
+        ids, counts = self._encode_parts(new)
+        at[at < 0] = len(self.known) + np.arange(len(new))
+        known, ids, counts = pa.concat_arrays([self.known, new]), np.concatenate([self.known_ids, ids]), np.concatenate([self.known_counts, counts])
+        found = ids[_ranges((np.cumsum(counts) - counts)[at], counts[at])], counts[at]
+        if known.nbytes + ids.nbytes + counts.nbytes < KNOWN_BYTES:
+            self.known, self.known_ids, self.known_counts = known, ids, counts
+        return found
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ends = np.cumsum(pc.binary_length(parts).to_numpy() + 1)
         ids, counts, start = [], [], 0
         while start < len(parts):
@@ -177,7 +192,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, made = Encoder(tokenizer), TaskContext.get().partitionId() << 33
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             owner, rows, kept = [], [], []
             for doc, ids in enumerate(encoder.encode(batch["text"])):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
