@@ -25,7 +25,7 @@ from docketflow.sources.tables import table_path
 
 ORDER = 4
 UNDETERMINED = "und"
-_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def _last(keys: np.ndarray, symbols: int) -> np.ndarray:
@@ -42,7 +42,7 @@ def word_ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text = "\0\0\0".join(["", *(w.lower().replace("\0", " ") for w in vocabulary.to_pylist()), ""])
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     word = np.cumsum(points == 0) // 3 - 1
-    chars = np.where(_LETTER[points & 0xFFFF] | (points > 0xFFFF), points & 0xFFFF, 0).astype(np.uint64)
+    chars = np.where(_LETTER[points], np.maximum(points & 0xFFFF, 1), 0).astype(np.uint64)
     keys = chars.copy()
     for back in range(1, ORDER):
         keys[back:] |= chars[:-back] << np.uint64(16 * back)
