@@ -31,6 +31,7 @@ from docketflow.sources.tables import table_path
 
 ANCHOR_WORDS = 8
 BLOCK_BITS = 16
+SLICE_BYTES = 3 << 20  # a slice takes about 20 times its size in memory
 # 16 MB tell documents with repeats from others; where too many have some, all are shuffled.
 HOLDER_BITS = 27
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -93,7 +94,7 @@ def repeated_anchors(docs: DataFrame, length: int, bits: int) -> np.ndarray:
     """For each of two sketch rows of ``2**bits`` cells, a bit for every cell that counted two or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             counted = Windows(split_words(batch["text"]), length).counted
             for row in (0, 1):
                 cells = np.sort(_cells(counted, row, bits))
@@ -137,7 +138,7 @@ def repeated_runs(docs: DataFrame, length: int, max_sketch_bits: int) -> DataFra
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = sketch.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             words = split_words(batch["text"])
             windows = Windows(words, length)
             chosen = np.ones(len(windows.at), bool)
@@ -204,7 +205,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, max_sketch_bits: int = 29)
     runs = docs.sparkSession.read.parquet(table)
 
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             words = split_words(batch["text"])
             firsts, lasts = batch["firsts"], batch["lasts"]
             text = np.repeat(np.arange(len(firsts)), pc.fill_null(pc.list_value_length(firsts), 0).to_numpy(zero_copy_only=False))
