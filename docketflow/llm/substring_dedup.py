@@ -30,7 +30,8 @@ from docketflow.session import fresh_dir
 from docketflow.sources.tables import table_path
 
 ANCHOR_WORDS = 8
-BLOCK_BITS = 16
+BLOCK_BITS = 6  # the sketch is merged in 2**6 blocks of cells a row, whatever its size
+MIN_SKETCH_BITS = 16
 SLICE_BYTES = 3 << 20  # a slice takes about 20 times its size in memory
 # 16 MB tell documents with repeats from others; where too many have some, all are shuffled.
 HOLDER_BITS = 27
@@ -92,6 +93,7 @@ def _cells(anchors: np.ndarray, row: int, bits: int) -> np.ndarray:
 
 def repeated_anchors(docs: DataFrame, length: int, bits: int) -> np.ndarray:
     """For each of two sketch rows of ``2**bits`` cells, a bit for every cell that counted two or more."""
+    size = bits - BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
@@ -100,8 +102,8 @@ def repeated_anchors(docs: DataFrame, length: int, bits: int) -> np.ndarray:
                 cells = np.sort(_cells(counted, row, bits))
                 if len(cells) > 2:  # a third count tells nothing more
                     cells = cells[np.append([True, True], cells[2:] != cells[:-2])]
-                blocks, starts = np.unique(cells >> np.uint64(BLOCK_BITS), return_index=True)
-                low = np.split(cells.astype(np.uint16), starts[1:]) if len(blocks) else []
+                blocks, starts = np.unique(cells >> np.uint64(size), return_index=True)
+                low = np.split((cells & np.uint64((1 << size) - 1)).astype(np.uint32), starts[1:]) if len(blocks) else []
                 yield pa.record_batch({
                     "block": pa.array(blocks.astype(np.int64) * 2 + row),
                     "cells": pa.array([x.tobytes() for x in low], pa.binary()),
@@ -110,9 +112,9 @@ def repeated_anchors(docs: DataFrame, length: int, bits: int) -> np.ndarray:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (pair for batch in batches for pair in zip(batch["block"].to_pylist(), batch["cells"].to_pylist()))
         for block, parts in groupby(rows, lambda pair: pair[0]):
-            once, twice = np.zeros(1 << BLOCK_BITS, bool), np.zeros(1 << BLOCK_BITS, bool)
+            once, twice = np.zeros(1 << size, bool), np.zeros(1 << size, bool)
             for _, cells in parts:
-                cells = np.frombuffer(cells, np.uint16)
+                cells = np.frombuffer(cells, np.uint32)
                 twice[cells[once[cells]]] = True
                 twice[cells[1:][cells[1:] == cells[:-1]]] = True
                 once[cells] = True
@@ -120,7 +122,7 @@ def repeated_anchors(docs: DataFrame, length: int, bits: int) -> np.ndarray:
 
     schema = "block long, cells binary"
     merged = docs.select("text").mapInArrow(count, schema).repartition("block").sortWithinPartitions("block").mapInArrow(merge, schema).toArrow()
-    found = np.zeros((2, max(1, (1 << bits) >> BLOCK_BITS), (1 << BLOCK_BITS) // 8), np.uint8)
+    found = np.zeros((2, 1 << BLOCK_BITS, (1 << size) // 8), np.uint8)
     for block, cells in zip(merged["block"].to_pylist(), merged["cells"].to_pylist()):
         found[block % 2, block // 2] = np.frombuffer(cells, np.uint8)
     return found.reshape(2, -1)
@@ -133,7 +135,7 @@ def repeated_runs(docs: DataFrame, length: int, max_sketch_bits: int) -> DataFra
     places of the first and the last window of each run.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max_sketch_bits, max(BLOCK_BITS, math.ceil(math.log2(size / 8 + 1))))
+    bits = min(max_sketch_bits, max(MIN_SKETCH_BITS, math.ceil(math.log2(size / 8 + 1))))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, length, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
