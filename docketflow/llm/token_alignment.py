@@ -7,7 +7,7 @@ several tokens share a character, or a piece is a single byte, the decoded bytes
 the tokens tell the exact place.
 
 Both tokenizers work on the parts between single spaces independently, and texts repeat
-such parts, so each distinct part of a slice is aligned once. Of two linked tokens one ends with the
+such parts, so each distinct part is aligned once, as long as a task can remember it. Of two linked tokens one ends with the
 other's bytes, so the vocabularies bound the number of linked pairs, however large the corpus is:
 a token of n bytes has at most n endings. Pair counts can therefore be broadcast.
 """
@@ -33,10 +33,14 @@ from docketflow.sources.tables import table_path
 
 SLICE_BYTES = 6 << 20
 ALIGNED_AT_ONCE = 1 << 16
+KNOWN_BYTES = 96 << 20  # of aligned parts that a task remembers
 # A space between two other characters: neither tokenizer joins what it separates.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
+_ALIGNED = pa.schema([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.large_string()), ("links", pa.list_(pa.int64()))])
+
+
 class Aligner:
     """The tokens of both tokenizers for many texts at once, cut into groups that cover the same bytes."""
 
@@ -54,6 +58,7 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode()
             for k, p in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))
         ]
+        self.known_parts, self.known = pa.array([], pa.large_string()), pa.Table.from_batches([], _ALIGNED)
         self.single_byte = np.array([self.second.is_byte(k) for k in range(self.second.vocab_size())])
 
     def _ends(self, text: str, ends: np.ndarray, ids: np.ndarray, vocabulary: list[bytes]) -> np.ndarray:
@@ -89,6 +94,17 @@ class Aligner:
         b_chars += self.single_byte[b] & np.array([start == end for start, end in spans["offsets"]], bool)
         return a, b, a_ends, self._ends(spaced, b_chars, b, self.second_bytes)
 
+    def align_all(self, parts: pa.Array) -> pa.RecordBatch:
+        """As ``align_parts``, for different parts of any kind; those of earlier calls are not aligned again."""
+        at = pc.fill_null(pc.index_in(parts, value_set=self.known_parts), -1).to_numpy().astype(np.int64)
+        new = parts.filter(pa.array(at < 0))
+        at[at < 0] = len(self.known_parts) + np.arange(len(new))
+        found = pa.concat_tables([self.known, pa.Table.from_batches([self.align_parts(c) for c in _chunks(new.to_pylist())], _ALIGNED)]).combine_chunks()
+        if found.nbytes < KNOWN_BYTES:
+            self.known_parts, self.known = pa.concat_arrays([self.known_parts, new]), found
+        rows = found.take(pa.array(at)).combine_chunks().to_batches()
+        return rows[0] if rows else pa.RecordBatch.from_pylist([], _ALIGNED)
+
     def align_parts(self, parts: list[str]) -> pa.RecordBatch:
         """For each part: token counts, groups as text, linked pairs; ``groups`` is null where tokens do not spell it."""
         joined = " ".join(parts)
@@ -167,10 +183,7 @@ def alignments(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             ends = np.cumsum([0, *map(len, lists)])
             coded = pa.array([p for parts in lists for p in parts], pa.large_string()).dictionary_encode()
             codes = coded.indices.to_numpy(zero_copy_only=False)
-            if not len(codes):
-                found = pa.record_batch({"n_a": pa.array([], pa.int64()), "n_b": pa.array([], pa.int64()), "groups": pa.array([], pa.large_string()), "links": pa.array([], pa.list_(pa.int64()))})
-            else:
-                found = pa.Table.from_batches([aligner.align_parts(c) for c in _chunks(coded.dictionary.to_pylist())]).combine_chunks().to_batches()[0]
+            found = aligner.align_all(coded.dictionary)
             # A text with a part that is not spelt has null groups, as joining keeps nulls.
             groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found["groups"].take(coded.indices)), pa.scalar(";", pa.large_string()))
             spelt = groups.is_valid().to_numpy(zero_copy_only=False)
