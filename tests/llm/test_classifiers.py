@@ -54,6 +54,19 @@ def test_language_of_odd_rows(spark):
     assert {r["best_lang"] for r in language_id.identify(docs, language_id.train(docs.limit(0)), ["doc_id"]).collect()} == {"und"}
 
 
+def test_blocks_of_models_give_the_same_languages_as_whole_ones(spark):
+    docs = spark.read.parquet(table_dir("sf0.001") + "/documents.parquet").select("doc_id", "text", "lang", F.lit("x").alias("score"))
+    docs = docs.unionByName(spark.createDataFrame(ODD, "doc_id long, text string").selectExpr("doc_id", "text", "null lang", "'x' score"))
+    whole, parted = language_id.train(docs), language_id.train(docs, block_ngrams=3000)
+    assert len(whole.blocks) == 1 and len(parted.blocks) > 3
+    rows = [
+        sorted(((str(r["doc_id"]), r["best_lang"], round(r["score"], 6), round(r["cross_entropy"] or 0, 6), r["rejected"]) for r in language_id.identify(docs, m, ["doc_id", "score"]).collect()))
+        for m in (whole, parted)
+    ]
+    assert len(rows[0]) == docs.count() and [r[:4] for r in rows[0]] == [r[:4] for r in rows[1]]
+    assert np.mean([a[4] == b[4] for a, b in zip(*rows)]) > 0.99  # a text on its language's limit may fall on either side
+
+
 def test_rare_languages_reject_texts_too(spark):
     common = spark.range(400_000).select(F.concat(F.lit("the cat "), "id").alias("text"), F.lit("en").alias("lang"))
     rare = spark.createDataFrame([("der Hund", "de"), ("el perro", "es"), ("le chien", "fr")], "text string, lang string")
