@@ -12,9 +12,11 @@ a logistic span classifier, which decides on the proposed spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -98,11 +100,13 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _proposed_spans(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
     """Spans of the looser patterns that touch none that is taken."""
+    taken = sorted(taken, key=lambda x: x[1])
+    starts, ends = [s for _, s, _ in taken], [-1, *accumulate((e for *_, e in taken), max)]
     for kind, pattern in _PROPOSED.items():
         if not any(mark in text for mark in _MARKS[kind]):
             continue
         for m in pattern.finditer(text):
-            if all(m.end() <= s or e <= m.start() for _, s, e in taken):
+            if ends[bisect_left(starts, m.end())] <= m.start():  # the furthest end of those that start before it ends
                 yield kind, *m.span()
 
 
@@ -191,6 +195,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     ``start`` and exclusive ``end`` in code points, ``strict``; by kind and place) and
     ``masked_text``, in which each span is its kind in angle brackets and of
     overlapping spans the outermost counts. Null texts have no spans and stay null.
+    Repeated rows are marked each.
     """
     others = [c for c in docs.columns if c.lower() != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from docketflow.llm import decontamination, simhash_dedup, substring_dedup
@@ -119,3 +120,16 @@ def test_digest_of_kept_text(spark, scratch):
     spark.createDataFrame([(1, " a \n b "), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     got = {r["doc_id"]: r["kept_sha256"] for r in substring_dedup.deduplicate_passages(spark, scratch).collect()}
     assert got == {1: hashlib.sha256(b"a b").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
+def test_fingerprints_equal_those_of_counted_bits(spark):
+    random = np.random.default_rng(8)
+    texts = [None, "", " \n", "One", "one\x1ctwo É", "a " * 3000] + [" ".join(random.choice(["a", "B", "ß", "cd", "É\t", "e"], n)) for n in random.integers(1, 40, 200)]
+
+    def fingerprint(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[k : k + 4]).encode(), 42) for k in range(max(1, len(words) - 3))] if words else []
+        return f"{sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)):016x}"
+
+    found = simhash_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["fingerprint"] for r in found} == {k: fingerprint(t) for k, t in enumerate(texts)}

@@ -164,3 +164,46 @@ def test_pipeline_chooses_rows_not_ids(spark, scratch):
     assert once == sorted([(1, text(1)), (1, text(2)), (None, text(3)), (6, text(4)), (6, text(900))], key=key)
     clean = corpus_pipeline.drop_contaminated_documents(spark, docs, scratch).collect()
     assert sorted(map(tuple, clean), key=key) == sorted(rows[:8], key=key)
+
+
+def test_pipeline_keeps_columns_named_like_results(spark, scratch):
+    text = " ".join(f"the w{k * k}" for k in range(60)) + " a@b.org"
+    names = ["doc_id", "text", "row", "document", "spans", "masked_text", "component_id", "fingerprint", "n_words", "_row"]
+    docs = spark.createDataFrame([(1, text, *names[2:]), (2, text, *names[2:])], names)
+    spark.createDataFrame([(1, "one two three four five six seven")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+    assert docs.columns == names and [tuple(r) for r in docs.collect()] == [(1, text.replace("a@b.org", "<EMAIL>"), *names[2:])]
+
+
+def test_strict_spans_equal_plain_patterns():
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(x) <= 255 for x in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 13 <= len(digits(s)) <= 19 and personal_data.passes_luhn(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    }
+    random = np.random.default_rng(4)
+    seen = Counter()
+    for alphabet in ("a@.-", "12.", "0011223 -", "++1122334455 (.", "a1@.+ -2é"):
+        for size in random.integers(0, 60, 2000):
+            text = "".join(random.choice(list(alphabet), size))
+            want = [(kind, *m.span()) for kind, (pattern, check) in plain.items() for m in re.finditer(pattern, text) if check(m[0])]
+            assert personal_data.strict_spans(text) == want, text
+            seen.update(k for k, *_ in want)
+    assert min(seen[k] for k in plain) > 50
+
+
+def test_proposed_spans_touch_no_strict_ones():
+    # Made-up numbers and addresses.
+    parts = ["212-555-0142", "+1 212-555-0142", "4000 0000 0000 0002", "4000 0000 0000 0000", "ann (at) mail.org", "ann@mail.org", "Dr Maria", "1.2.3.4", ",", "x"]
+    random = np.random.default_rng(5)
+    for size in [*random.integers(1, 12, 300), 100_000]:
+        text = " ".join(random.choice(parts, size))
+        strict = personal_data.strict_spans(text)
+        loose = list(personal_data._proposed_spans(text, strict))
+        if size < 12:
+            every = list(personal_data._proposed_spans(text, []))
+            assert loose == [x for x in every if all(x[2] <= s or e <= x[1] for _, s, e in strict)]
+    assert len(loose) > 10_000
