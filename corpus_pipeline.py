@@ -19,9 +19,9 @@ from docketflow.sources.tables import table_path
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a unique number ``_row`` each, stored so that it stays the same in every scan."""
+    """The rows of ``docs`` as ``document``, with a unique number ``row`` each, stored so that it stays the same in every scan."""
     stored = fresh_dir(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")).write.parquet(stored)
     return spark.read.parquet(stored)
 
 
@@ -36,25 +36,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Of rows that repeat this id one stays, and one without an id only where its group has no other.
     """
     rows = _numbered(spark, docs)
-    groups = simhash_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     rows = _numbered(spark, docs)
-    found = decontamination.find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(table_path(folder, "benchmark")))
-    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    found = decontamination.find_contamination(rows.select(F.col("row").alias("doc_id"), "document.text"), spark.read.parquet(table_path(folder, "benchmark")))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with the kind of each piece of personal data in its place."""
-    masked = personal_data.find_personal_data(docs, personal_data.train(docs)).withColumnRenamed("masked_text", "text")
+    others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c != "text")).alias("document")
+    masked = personal_data.find_personal_data(docs.select(others, "text"), personal_data.train(docs))
+    new = {"text": F.col("masked_text")}
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(docs.columns)
+        new["n_chars"] = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
+    return masked.select(*((new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
