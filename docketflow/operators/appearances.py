@@ -1,4 +1,4 @@
-"""Missed hearings: whether reminders prevent them, and which coming ones are at risk.
+"""Missed hearings: whether reminders prevent them, what notice was given, and which coming ones are at risk.
 
 A hearing's outcome is the latest that a clerk recorded for it. Later rows correct earlier ones.
 """
@@ -6,6 +6,7 @@ A hearing's outcome is the latest that a clerk recorded for it. Later rows corre
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docketflow.functions.text import trim_ws
 from docketflow.functions.timeutil import as_date, day_start, local_wall_clock
+from docketflow.operators.messaging import REPLY_ATTRIBUTION_SQL, attribute_replies
 from docketflow.session import cut_lineage
 from docketflow.sources.tables import Tables, load_tables
 
@@ -53,6 +55,37 @@ def reminder_appearance_effect(t: Tables) -> DataFrame:
     return rates.withColumn("AppearanceRate", F.col("Appeared") / F.col("Hearings"))
 
 
+def missed_hearing_notice(t: Tables) -> DataFrame:
+    """What notice by text the defendant had of each missed hearing, for the judge who decides on a warrant.
+
+    One row per hearing whose latest outcome is that the defendant failed to appear, with the number of texts,
+    the first delivery and the latest reply before it began. Hearings entered twice are one, under their lowest
+    id. Hearings without a start time have no notice.
+    """
+    same = ["CaseID", "EventID", "CaseEventTypeID", "CaseStartDateTime"]
+    entries = t.case_hearings.select("CaseEventID", *same)
+    outcomes = entries.join(latest_outcomes(t.hearing_outcomes), "CaseEventID", "left").groupBy(*same)
+    missed = outcomes.agg(F.min("CaseEventID").alias("Hearing"), F.max("Last")["Outcome"].alias("Outcome")).where(F.col("Outcome") == MISSED)
+    missed = cut_lineage(missed.drop("Outcome"))
+    entry, hearing = entries.alias("entry"), missed.alias("hearing")
+    equal = reduce(lambda a, b: a & b, (F.col(f"entry.{c}").eqNullSafe(F.col(f"hearing.{c}")) for c in same))
+    ids = entry.join(hearing, equal).select("CaseEventID", "Hearing", F.col("hearing.CaseStartDateTime").alias("Start"))
+
+    before = lambda time: local_wall_clock(time) < F.col("Start")
+    texts = cut_lineage(t.sent_messages.join(ids, "CaseEventID").where(before("SentAt")).select("MessageID", "Hearing", "Start"))
+    counts = texts.groupBy("Hearing").agg(F.count(F.lit(1)).alias("TextCount"))
+    delivered = t.status_callbacks.where("Status = 'delivered'").join(texts, "MessageID").where(before("StatusTime"))
+    delivered = delivered.groupBy("Hearing").agg(F.min("StatusTime").alias("FirstDeliveredAt"))
+    replies = attribute_replies(t.inbound_replies, t.sent_messages).join(texts, "MessageID").where(before("ReceivedAt"))
+    replies = replies.groupBy("Hearing").agg(F.max(F.struct("ReceivedAt", "ReplyID")).alias("Reply"))
+    bodies = t.inbound_replies.groupBy("ReplyID").agg(F.min("Body").alias("ReplyBody"))
+    replies = replies.select("Hearing", F.col("Reply.ReceivedAt").alias("RepliedAt"), "Reply.ReplyID").join(bodies, "ReplyID").drop("ReplyID")
+    found = reduce(lambda a, b: a.join(b, "Hearing", "left"), (counts, delivered, replies), missed)
+    return found.select(
+        F.col("Hearing").alias("CaseEventID"), "CaseID", "CaseStartDateTime", F.coalesce("TextCount", F.lit(0)).alias("TextCount"), "FirstDeliveredAt", "RepliedAt", "ReplyBody"
+    )
+
+
 def missed_hearing_risk(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
     """The probability that the defendant misses each hearing from ``as_of`` on.
 
@@ -111,6 +144,10 @@ def run_reminder_appearance_effect(spark: SparkSession, path: str) -> DataFrame:
     return reminder_appearance_effect(load_tables(spark, path))
 
 
+def run_missed_hearing_notice(spark: SparkSession, path: str) -> DataFrame:
+    return missed_hearing_notice(load_tables(spark, path))
+
+
 def run_missed_hearing_risk(spark: SparkSession, path: str, as_of: dt.date | str | None = None) -> DataFrame:
     return missed_hearing_risk(load_tables(spark, path), as_of)
 
@@ -130,3 +167,26 @@ SELECT CAST(date_trunc('week', CaseStartDateTime) AS DATE) AS HearingWeek, Event
 FROM one JOIN results USING (Hearing) LEFT JOIN hearing_types ON EventTypeID = CaseEventTypeID
 WHERE Result IN ('APPEARED', 'FAILED TO APPEAR') GROUP BY ALL
 """
+
+# Reference SQL (DuckDB) of the notice given of missed hearings.
+MISSED_HEARING_NOTICE_SQL = """
+WITH hearings AS (
+    SELECT min(CaseEventID) OVER (PARTITION BY CaseID, EventID, CaseEventTypeID, CaseStartDateTime) AS Hearing, * FROM case_hearings
+), results AS (
+    SELECT Hearing, arg_max(upper(regexp_replace(Outcome, '^\\s+|\\s+$', '', 'g')), (RecordedAt, OutcomeID)) AS Result
+    FROM hearings JOIN hearing_outcomes USING (CaseEventID) GROUP BY Hearing
+), texts AS (
+    SELECT MessageID, Hearing, CaseStartDateTime AS Start FROM sent_messages JOIN hearings USING (CaseEventID)
+    WHERE timezone('America/New_York', SentAt) < CaseStartDateTime
+), replies AS (
+    SELECT Hearing, a.ReceivedAt AS RepliedAt, Body, row_number() OVER (PARTITION BY Hearing ORDER BY a.ReceivedAt DESC, ReplyID DESC) AS Place
+    FROM (""" + REPLY_ATTRIBUTION_SQL + """) a JOIN texts USING (MessageID) JOIN (SELECT ReplyID, min(Body) AS Body FROM inbound_replies GROUP BY ALL) USING (ReplyID)
+    WHERE timezone('America/New_York', a.ReceivedAt) < Start
+)
+SELECT CaseEventID, CaseID, CaseStartDateTime, (SELECT count(*) FROM texts t WHERE t.Hearing = h.Hearing) AS TextCount,
+       (SELECT min(StatusTime) FROM status_callbacks JOIN texts t USING (MessageID)
+        WHERE t.Hearing = h.Hearing AND Status = 'delivered' AND timezone('America/New_York', StatusTime) < Start) AS FirstDeliveredAt,
+       r.RepliedAt, r.Body AS ReplyBody
+FROM hearings h JOIN results USING (Hearing) LEFT JOIN replies r ON r.Hearing = h.Hearing AND Place = 1
+WHERE h.CaseEventID = h.Hearing AND Result = 'FAILED TO APPEAR'
+"""

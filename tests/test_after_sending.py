@@ -65,6 +65,21 @@ def test_texting_or_entering_a_hearing_twice_changes_no_rate(spark):
     assert rates(case_hearings=rows["case_hearings"] + [(4, 1, 1, 1, at(7))], sent_messages=rows["sent_messages"] + [(3, 4, "+1", at(2), None)]) == want
 
 
+def test_notice_counts_only_what_came_before_the_hearing(spark):
+    # Made-up messages; times are UTC, and court time is four hours behind.
+    rows = dict(
+        case_hearings=[(1, 1, 1, 1, at(7)), (2, 1, 1, 1, at(7)), (3, 2, 1, 1, at(7)), (4, 3, None, 1, at(7)), (5, 4, 1, 1, at(7))],
+        hearing_outcomes=[(1, 2, " Failed to appear", at(8)), (2, 3, "FAILED TO APPEAR", at(8)), (3, 3, "APPEARED", at(9)), (4, 4, "FAILED TO APPEAR", at(8))],
+        sent_messages=[(1, 1, "+12015550100", at(6), None), (2, 2, "+12015550101", at(7, 12, 59), None), (3, 2, "+12015550101", at(7, 13), None)],
+        status_callbacks=[(1, 1, "delivered", at(6, 2), at(6, 3), None), (2, 1, "sent", at(6, 1), at(6, 1), None), (3, 2, "delivered", at(7, 14), at(7, 14), None)],
+        inbound_replies=[(1, "2015550100", at(6, 10), "Yes ", None), (2, "2015550100", at(6, 10), "no?", None), (3, "2015550101", at(7, 13), "late", None)],
+    )
+    notice = lambda **more: sorted(tuple(r) for r in appearances.missed_hearing_notice(tables(spark, **(rows | more))).collect())
+    want = [(1, 1, at(7), 2, at(6, 2), at(6, 10), "no?"), (4, 3, at(7), 0, None, None, None)]
+    assert notice() == want
+    assert notice(status_callbacks=rows["status_callbacks"] * 2, inbound_replies=rows["inbound_replies"] * 2) == want
+
+
 def test_corrections_follow_what_the_text_said(spark, scratch):
     sessions = [(1, "3A", None), (2, "3A", None), (3, "4B", None)]
     old = [(k, k, 1, 1, at(7)) for k in range(1, 7)]
