@@ -160,7 +160,9 @@ def near_duplicates(docs: DataFrame, bucket_rows: int = 20_000) -> DataFrame:
     into parts, and each two parts meet in a bucket of their own.
     """
     found = cut_lineage(fingerprints(docs))
-    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    # Grouped by one column more than the last join uses: that join then shuffles both sides
+    # itself, and adaptive execution can split a fingerprint that very many documents share.
+    distinct = found.groupBy("fingerprint", F.xxhash64("fingerprint").alias("spread")).agg(F.min("doc_id").alias("id")).drop("spread")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
