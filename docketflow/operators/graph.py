@@ -24,6 +24,16 @@ from docketflow.session import fresh_dir
 from docketflow.sources import fs
 
 
+def _least_labels(by_hub: DataFrame) -> DataFrame:
+    """The smallest label of each hub that has several.
+
+    Grouped by one column more than a join by hub uses: the join then shuffles both sides
+    itself, and adaptive execution can split a hub with very many nodes.
+    """
+    labels = by_hub.groupBy("hub", F.xxhash64("hub").alias("spread")).agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    return labels.where("least < most").select("hub", "least")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -44,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label"))
     for step in count():
         by_hub = edges.join(labels, "node")
-        least = by_hub.groupBy("hub").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").drop("most")
+        least = _least_labels(by_hub)
         lower = by_hub.join(least, "hub").where("label > least")
         offers = lower.select("node", "least").union(lower.select(F.col("label").alias("node"), "least"))
         offers = offers.groupBy("node").agg(F.min("least").alias("least"))
