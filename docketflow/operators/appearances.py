@@ -60,27 +60,28 @@ def missed_hearing_notice(t: Tables) -> DataFrame:
 
     One row per hearing whose latest outcome is that the defendant failed to appear, with the number of texts,
     the first delivery and the latest reply before it began. Hearings entered twice are one, under their lowest
-    id. Hearings without a start time have no notice.
+    id. Hearings without a start time have no notice. All sides of the joins grow with the
+    tables, so they are merged and none is collected on the driver for a broadcast.
     """
     same = ["CaseID", "EventID", "CaseEventTypeID", "CaseStartDateTime"]
     entries = t.case_hearings.select("CaseEventID", *same)
-    outcomes = entries.join(latest_outcomes(t.hearing_outcomes), "CaseEventID", "left").groupBy(*same)
+    outcomes = entries.join(latest_outcomes(t.hearing_outcomes).hint("merge"), "CaseEventID", "left").groupBy(*same)
     missed = outcomes.agg(F.min("CaseEventID").alias("Hearing"), F.max("Last")["Outcome"].alias("Outcome")).where(F.col("Outcome") == MISSED)
     missed = cut_lineage(missed.drop("Outcome"))
     entry, hearing = entries.alias("entry"), missed.alias("hearing")
     equal = reduce(lambda a, b: a & b, (F.col(f"entry.{c}").eqNullSafe(F.col(f"hearing.{c}")) for c in same))
-    ids = entry.join(hearing, equal).select("CaseEventID", "Hearing", F.col("hearing.CaseStartDateTime").alias("Start"))
+    ids = entry.join(hearing.hint("merge"), equal).select("CaseEventID", "Hearing", F.col("hearing.CaseStartDateTime").alias("Start"))
 
     before = lambda time: local_wall_clock(time) < F.col("Start")
-    texts = cut_lineage(t.sent_messages.join(ids, "CaseEventID").where(before("SentAt")).select("MessageID", "Hearing", "Start"))
+    texts = cut_lineage(t.sent_messages.join(ids.hint("merge"), "CaseEventID").where(before("SentAt")).select("MessageID", "Hearing", "Start"))
     counts = texts.groupBy("Hearing").agg(F.count(F.lit(1)).alias("TextCount"))
-    delivered = t.status_callbacks.where("Status = 'delivered'").join(texts, "MessageID").where(before("StatusTime"))
+    delivered = t.status_callbacks.where("Status = 'delivered'").join(texts.hint("merge"), "MessageID").where(before("StatusTime"))
     delivered = delivered.groupBy("Hearing").agg(F.min("StatusTime").alias("FirstDeliveredAt"))
-    replies = attribute_replies(t.inbound_replies, t.sent_messages).join(texts, "MessageID").where(before("ReceivedAt"))
+    replies = attribute_replies(t.inbound_replies, t.sent_messages).join(texts.hint("merge"), "MessageID").where(before("ReceivedAt"))
     replies = replies.groupBy("Hearing").agg(F.max(F.struct("ReceivedAt", "ReplyID")).alias("Reply"))
     bodies = t.inbound_replies.groupBy("ReplyID").agg(F.min("Body").alias("ReplyBody"))
-    replies = replies.select("Hearing", F.col("Reply.ReceivedAt").alias("RepliedAt"), "Reply.ReplyID").join(bodies, "ReplyID").drop("ReplyID")
-    found = reduce(lambda a, b: a.join(b, "Hearing", "left"), (counts, delivered, replies), missed)
+    replies = replies.select("Hearing", F.col("Reply.ReceivedAt").alias("RepliedAt"), "Reply.ReplyID").join(bodies.hint("merge"), "ReplyID").drop("ReplyID")
+    found = reduce(lambda a, b: a.join(b.hint("merge"), "Hearing", "left"), (counts, delivered, replies), missed)
     return found.select(
         F.col("Hearing").alias("CaseEventID"), "CaseID", "CaseStartDateTime", F.coalesce("TextCount", F.lit(0)).alias("TextCount"), "FirstDeliveredAt", "RepliedAt", "ReplyBody"
     )

@@ -1,7 +1,9 @@
 """Corrections, follow-ups and texts on small made-up rows; risks of missed hearings on stored ones."""
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -80,6 +82,25 @@ def test_notice_counts_only_what_came_before_the_hearing(spark):
     assert notice(status_callbacks=rows["status_callbacks"] * 2, inbound_replies=rows["inbound_replies"] * 2) == want
 
 
+@pytest.mark.parametrize("job", [appearances.missed_hearing_notice])
+def test_only_code_tables_are_broadcast(spark, job):
+    """Messages, replies and hearings grow, and what is broadcast passes whole through Spark's driver."""
+    # Made-up messages, few enough that Spark would broadcast any of them.
+    ids = range(1, 41)
+    t = tables(
+        spark, hearing_types=[(1, "ARR", "Arraignment")], case_hearings=[(i, i, 1, 1, at(7)) for i in ids],
+        hearing_outcomes=[(i, i, "FAILED TO APPEAR", at(8)) for i in ids],
+        sent_messages=[(i, i, f"+120155501{i:02}", at(5), None) for i in ids],
+        status_callbacks=[(i, i, "delivered", at(5, 10), at(5, 10), None) for i in ids],
+        inbound_replies=[(i, f"20155501{i:02}", at(5 + i % 2, 9 + i % 3, 30), "Yes", None) for i in ids if i % 4],
+    )
+    found = job(t)
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"CaseEventTypeID"}
+
+
 def test_corrections_follow_what_the_text_said(spark, scratch):
     sessions = [(1, "3A", None), (2, "3A", None), (3, "4B", None)]
     old = [(k, k, 1, 1, at(7)) for k in range(1, 7)]
