@@ -9,6 +9,9 @@ nothing compares all names.
 People who share a name and a birth date are one row in that join, however many
 there are, so a common or placeholder name cannot crowd a task. They cannot be told
 apart either, so nobody is linked to them.
+
+The joins merge sorted rows: a name becomes a row for each of its letters, which Spark's
+estimate of a table's size leaves out, so it would collect them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -57,7 +60,7 @@ def link_people(records: DataFrame, parties: DataFrame, max_days: int = MAX_DAYS
     place = lambda day: F.floor(day / span)
     spans = F.array_distinct(F.array(place(F.col("born") - max_days), place(F.col("born") + max_days)))
     listed = (
-        known.join(namesakes, "name")
+        known.join(namesakes.hint("merge"), "name")
         .select(F.col("name").alias("known_name"), F.col("born").alias("known_born"), F.when(F.col("PartyID") == F.col("other"), F.col("PartyID")).alias("PartyID"),
                 "namesakes", F.explode(spans).alias("span"))
         .withColumn("form", F.explode(_forms(F.col("known_name")))).withColumn("block", F.xxhash64("form", "span")).drop("form", "span")
@@ -68,7 +71,7 @@ def link_people(records: DataFrame, parties: DataFrame, max_days: int = MAX_DAYS
     apart = F.abs(F.col("born") - F.col("known_born"))
     likeness = F.struct(apart.alias("days"), (F.col("name") != F.col("known_name")).alias("misspelt"))
     candidates = (
-        wanted.join(listed, "block").where((apart <= max_days) & (F.levenshtein("name", "known_name") <= 2))
+        wanted.join(listed.hint("merge"), "block").where((apart <= max_days) & (F.levenshtein("name", "known_name") <= 2))
         .select("name", "born", likeness.alias("likeness"), F.struct("known_name", "known_born", "PartyID", "namesakes").alias("party")).distinct()
     )
     # Equally similar people leave a smallest and a greatest party that differ.
@@ -76,4 +79,4 @@ def link_people(records: DataFrame, parties: DataFrame, max_days: int = MAX_DAYS
     best = best.groupBy("name", "born").agg(F.min_by(F.struct("likeness", "party", "last"), "likeness").alias("best")).select("name", "born", "best.*")
     chance = F.col("party.namesakes") * (2 * F.col("likeness.days") + 1) / all_days
     linked = best.where((F.col("party") == F.col("last")) & (chance <= max_chance)).select("name", "born", "party.PartyID")
-    return new.join(linked, ["name", "born"], "left").select("RecordID", "PartyID")
+    return new.join(linked.hint("merge"), ["name", "born"], "left").select("RecordID", "PartyID")

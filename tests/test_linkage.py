@@ -58,3 +58,12 @@ def test_empty_tables(spark):
     parties = people.withColumnRenamed("RecordID", "PartyID")
     assert [tuple(r) for r in link_people(people, parties.limit(0)).collect()] == [(1, None)]
     assert link_people(people.limit(0), parties).isEmpty()
+
+
+def test_forms_of_names_are_not_broadcast(spark):
+    """Each name has a row for each of its letters, and what is broadcast passes whole through Spark's driver."""
+    people = spark.range(50).selectExpr("id as RecordID", "'Ana' as FirstName", "concat('Ruiz', char(65 + id % 26)) as LastName", f"date_add(date'{DAY}', int(id * 90)) as BirthDate")
+    links = link_people(people, people.withColumnRenamed("RecordID", "PartyID"))
+    assert links.where("PartyID = RecordID").count() == 50
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
