@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from docketflow.operators import appearances, follow_up, reminder_texts
+from docketflow.operators import appearances, follow_up, messaging, reminder_texts
 from docketflow.plans.corrections import CORRECTION_SCHEMA, queue_corrections, reminder_corrections
 from docketflow.plans.storage import read_appended
 from docketflow.schemas import ALL_TABLES
@@ -82,7 +82,7 @@ def test_notice_counts_only_what_came_before_the_hearing(spark):
     assert notice(status_callbacks=rows["status_callbacks"] * 2, inbound_replies=rows["inbound_replies"] * 2) == want
 
 
-@pytest.mark.parametrize("job", [appearances.missed_hearing_notice])
+@pytest.mark.parametrize("job", [appearances.missed_hearing_notice, messaging.reply_rate_by_hearing_type])
 def test_only_code_tables_are_broadcast(spark, job):
     """Messages, replies and hearings grow, and what is broadcast passes whole through Spark's driver."""
     # Made-up messages, few enough that Spark would broadcast any of them.
