@@ -82,7 +82,7 @@ def test_notice_counts_only_what_came_before_the_hearing(spark):
     assert notice(status_callbacks=rows["status_callbacks"] * 2, inbound_replies=rows["inbound_replies"] * 2) == want
 
 
-@pytest.mark.parametrize("job", [appearances.missed_hearing_notice, messaging.reply_rate_by_hearing_type])
+@pytest.mark.parametrize("job", [appearances.missed_hearing_notice, messaging.reply_rate_by_hearing_type, messaging.unanswered_reminders])
 def test_only_code_tables_are_broadcast(spark, job):
     """Messages, replies and hearings grow, and what is broadcast passes whole through Spark's driver."""
     # Made-up messages, few enough that Spark would broadcast any of them.
