@@ -6,10 +6,9 @@ NULLs in required columns, repeated primary or unique keys, and foreign keys
 naming no parent row.
 
 Each check is one aggregation per table. Key checks group by the key (partial
-aggregation absorbs hot keys before the shuffle); foreign-key checks first
-reduce the child column to distinct values with counts, then anti-join them
-against the parent's distinct keys, so the shuffle carries one row per value
-rather than one per child row.
+aggregation absorbs hot keys before the shuffle). Foreign-key checks group a parent's
+keys together with all values that name them, so the shuffle carries one row per value
+and task rather than one per child row, and nothing is joined.
 """
 
 from __future__ import annotations
@@ -54,31 +53,17 @@ def _key_text(cols: tuple[str, ...]) -> F.Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 
 
-def _key_counts(tables: dict[str, DataFrame], name: str, key: tuple[str, ...], memo: dict) -> DataFrame:
-    """Rows per value of ``key`` (no NULL part), built once per (table, key) and shared.
-
-    The repeated-key check filters these counts and the foreign-key check
-    projects them as the parent's key set; both sit above the same exchange,
-    so the plan scans and shuffles the key once.
-    """
-    if (name, key) not in memo:
-        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        memo[(name, key)] = tables[name].where(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("RowCount"))
-    return memo[(name, key)]
-
-
-def repeated_keys(tables: dict[str, DataFrame], memo: dict | None = None) -> DataFrame:
+def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """``(TableName, Columns, KeyValue, RowCount)`` per key value held twice or more.
 
     Values compare exactly; keys with a NULL part are not checked.
     """
-    memo = {} if memo is None else memo
     frames = []
-    for name in tables:
+    for name, df in tables.items():
         for key in COURT_TABLES[name].keys:
-            dup = _key_counts(tables, name, tuple(key), memo).where(F.col("RowCount") > 1)
+            counts = df.dropna(subset=list(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("RowCount"))
             frames.append(
-                dup.select(
+                counts.where(F.col("RowCount") > 1).select(
                     F.lit(name).alias("TableName"),
                     F.lit(",".join(key)).alias("Columns"),
                     _key_text(key).alias("KeyValue"),
@@ -89,35 +74,32 @@ def repeated_keys(tables: dict[str, DataFrame], memo: dict | None = None) -> Dat
     return _union_all(frames, spark, "TableName string, Columns string, KeyValue string, RowCount bigint")
 
 
-def orphan_keys(tables: dict[str, DataFrame], memo: dict | None = None) -> DataFrame:
+def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """``(TableName, ColumnName, OrphanValue, RowCount)`` per non-NULL child value with no parent.
 
-    Each parent's key set is its grouped key counts, shared by every foreign
-    key that names it (three point at parties) and by the repeated-key check.
+    All foreign keys that name one parent (three point at parties) are counted in one
+    group-by with the parent's own keys, so a task holds each value once, not each child row.
     """
-    memo = {} if memo is None else memo
-    frames = []
-    for name, df in tables.items():
+    children: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for name in tables:
         for col, parent, parent_col in COURT_TABLES[name].foreign_keys:
-            if parent not in tables:
-                continue
-            child = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("RowCount"))
-            # Referencing the count (always at least 1) keeps it from being pruned,
-            # so this branch matches the repeated-key check's aggregate exactly.
-            parents = (
-                _key_counts(tables, parent, (parent_col,), memo)
-                .where(F.col("RowCount") > 0)
-                .select(F.col(parent_col).alias("__parent"))
-            )
-            orphans = child.join(parents, child[col] == parents["__parent"], "left_anti")
-            frames.append(
-                orphans.select(
-                    F.lit(name).alias("TableName"),
-                    F.lit(col).alias("ColumnName"),
-                    F.col(col).cast("long").alias("OrphanValue"),
-                    "RowCount",
-                )
-            )
+            if parent in tables:
+                children.setdefault((parent, parent_col), []).append((name, col))
+    frames = []
+    for parent, columns in children.items():
+        values = [
+            tables[name].where(F.col(col).isNotNull()).select(F.col(col).cast("long").alias("OrphanValue"), F.lit(i).alias("source"))
+            for i, (name, col) in enumerate([parent, *columns])
+        ]
+        counts = reduce(DataFrame.unionByName, values).groupBy("OrphanValue").agg(
+            *[F.count_if(F.col("source") == i).alias(f"rows_{i}") for i in range(len(values))]
+        )
+        per_column = F.array(*[
+            F.struct(F.lit(name).alias("TableName"), F.lit(col).alias("ColumnName"), F.col(f"rows_{i}").alias("RowCount"))
+            for i, (name, col) in enumerate(columns, 1)
+        ])
+        orphans = counts.where(F.col("rows_0") == 0).select("OrphanValue", F.inline(per_column)).where(F.col("RowCount") > 0)
+        frames.append(orphans.select("TableName", "ColumnName", "OrphanValue", "RowCount"))
     spark = next(iter(tables.values())).sparkSession
     return _union_all(frames, spark, "TableName string, ColumnName string, OrphanValue bigint, RowCount bigint")
 
@@ -131,10 +113,8 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit(None).cast("string").alias("KeyValue"),
         F.col("NullCount").alias("RowCount"),
     )
-    # Key counts are shared by the unique and foreign-key parts.
-    memo: dict = {}
-    uq = repeated_keys(tables, memo).select("TableName", F.lit("unique").alias("Rule"), "Columns", "KeyValue", "RowCount")
-    fk = orphan_keys(tables, memo).select(
+    uq = repeated_keys(tables).select("TableName", F.lit("unique").alias("Rule"), "Columns", "KeyValue", "RowCount")
+    fk = orphan_keys(tables).select(
         "TableName",
         F.lit("foreign_key").alias("Rule"),
         F.col("ColumnName").alias("Columns"),
