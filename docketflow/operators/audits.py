@@ -5,14 +5,15 @@ the declared constraints an extract breaks, without fixing anything:
 NULLs in required columns, repeated primary or unique keys, and foreign keys
 naming no parent row.
 
-Each check is one aggregation per table. Key checks group by the key (partial
-aggregation absorbs hot keys before the shuffle). Foreign-key checks group a parent's
+Each check is one aggregation per table. Key checks group by the key; as nearly every
+row has its own, large tables are dealt out in parts of bounded size. Foreign-key checks group a parent's
 keys together with all values that name them, so the shuffle carries one row per value
 and task rather than one per child row, and nothing is joined.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from docketflow.functions.text import trim_ws
 from docketflow.schemas import COURT_TABLES
 from docketflow.sources.tables import court_tables
 
+# Unique keys that one task holds, at about 200 bytes each.
+KEYS_PER_TASK = 1_000_000
 INTEGRITY_SCHEMA = "TableName string, Rule string, Columns string, KeyValue string, RowCount bigint"
 
 
@@ -60,8 +63,12 @@ def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for name, df in tables.items():
+        parts = math.ceil(df.count() / KEYS_PER_TASK)
         for key in COURT_TABLES[name].keys:
-            counts = df.dropna(subset=list(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("RowCount"))
+            rows = df.dropna(subset=list(key))
+            # A stated number of partitions stays, where adaptive execution would merge small ones.
+            rows = rows.repartition(parts, *key) if parts > 1 else rows
+            counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("RowCount"))
             frames.append(
                 counts.where(F.col("RowCount") > 1).select(
                     F.lit(name).alias("TableName"),

@@ -24,3 +24,12 @@ def test_orphans_are_counted_without_joining_child_rows(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("case_parties", "CaseID", 9, 1), ("case_parties", "PartyID", 7, 2), ("case_parties", "PartyID", 8, 1), ("cases", "FirstDefendantID", 7, 1),
     ]
+
+
+def test_keys_of_large_tables_are_dealt_out_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(audits, "KEYS_PER_TASK", 10)
+    t = tables(spark, parties=[(i, "Ana", "Ruiz") for i in [*range(94), 5, 5, None, None]])
+    found = audits.repeated_keys(t)
+    plan = plan_after(found)
+    assert "hashpartitioning(PartyID" in plan and ", 10), REPARTITION_BY_NUM" in plan and "coalesced" not in plan
+    assert [tuple(r) for r in found.collect()] == [("parties", "PartyID", "5", 3)]
