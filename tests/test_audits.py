@@ -1,6 +1,7 @@
 """Audits on small made-up rows, and how much of a table their tasks hold."""
 
 from docketflow.operators import audits
+from docketflow.plans.loading import load_court_tables
 from docketflow.schemas import COURT_TABLES
 
 
@@ -33,3 +34,15 @@ def test_keys_of_large_tables_are_dealt_out_in_bounded_parts(spark, monkeypatch)
     plan = plan_after(found)
     assert "hashpartitioning(PartyID" in plan and ", 10), REPARTITION_BY_NUM" in plan and "coalesced" not in plan
     assert [tuple(r) for r in found.collect()] == [("parties", "PartyID", "5", 3)]
+
+
+def test_a_load_counts_violations_across_all_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(audits, "KEYS_PER_TASK", 10)
+    # Made-up rows: two people share a key, and one case names a person who is not there.
+    rows = {name: [] for name in COURT_TABLES} | {
+        "parties": [(i, "Ana", "Ruiz") for i in [*range(40), 5]], "cases": [(i, f"CR-{i}", i, "CRIMINAL", None) for i in range(41)],
+    }
+    for name, df in tables(spark, **rows).items():
+        df.write.parquet(f"{scratch}/in/{name}.parquet")
+    loaded = {r["TableName"]: tuple(r)[1:] for r in load_court_tables(spark, f"{scratch}/in", f"{scratch}/store").collect()}
+    assert loaded["parties"] == (41, 41, 2) and loaded["cases"] == (41, 41, 1) and loaded["case_hearings"] == (0, 0, 0)
