@@ -32,7 +32,7 @@ from docketflow.sources.tables import table_path
 ANCHOR_WORDS = 8
 BLOCK_BITS = 6  # the sketch is merged in 2**6 blocks of cells a row, whatever its size
 MIN_SKETCH_BITS = 16
-SLICE_BYTES = 3 << 20  # a slice takes about 20 times its size in memory
+SLICE_BYTES = 1 << 20  # a slice takes about 20 times its size in memory
 # 16 MB tell documents with repeats from others; where too many have some, all are shuffled.
 HOLDER_BITS = 27
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)

@@ -3,13 +3,16 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from docketflow.llm import decontamination, simhash_dedup, substring_dedup
+from docketflow.llm.arrowtext import split_words, text_slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -50,6 +53,19 @@ def test_repeated_passages_across_arrow_batches(spark):
     assert got == passages_left(rows, 20)
 
 
+def test_windows_of_many_texts_need_little_memory():
+    text = " ".join(f"w{k % 5000}" for k in range(20_000))
+    texts = pa.record_batch({"text": [text] * 100})
+    tracemalloc.start()
+    try:
+        for part in text_slices([texts], max_bytes=substring_dedup.SLICE_BYTES):
+            substring_dedup.Windows(split_words(part["text"]), 20)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 << 20
+
+
 def test_rows_without_an_id_keep_their_text(spark):
     text = " ".join(map(str, range(25)))
     got = substring_dedup.remove_repeats(spark.createDataFrame([(None, text), (1, text), (1, text)], "doc_id long, text string")).collect()
