@@ -7,8 +7,8 @@ naming no parent row.
 
 Each check is one aggregation per table. Key checks group by the key; as nearly every
 row has its own, large tables are dealt out in parts of bounded size. Foreign-key checks group a parent's
-keys together with all values that name them, so the shuffle carries one row per value
-and task rather than one per child row, and nothing is joined.
+keys together with all values that name them, so nothing is joined. Rows of large tables are dealt out
+by their own key first: a task then holds few values, and a value that many rows name is counted by many tasks.
 """
 
 from __future__ import annotations
@@ -56,6 +56,16 @@ def _key_text(cols: tuple[str, ...]) -> F.Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 
 
+def _parts(df: DataFrame) -> int:
+    return math.ceil(df.count() / KEYS_PER_TASK)
+
+
+def _dealt_out(rows: DataFrame, parts: int, *cols: str) -> DataFrame:
+    """The rows of a large table in ``parts`` partitions by ``cols``; those of a small one as they are."""
+    # A stated number of partitions stays, where adaptive execution would merge small ones.
+    return rows.repartition(parts, *cols) if parts > 1 else rows
+
+
 def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """``(TableName, Columns, KeyValue, RowCount)`` per key value held twice or more.
 
@@ -63,12 +73,9 @@ def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for name, df in tables.items():
-        parts = math.ceil(df.count() / KEYS_PER_TASK)
+        parts = _parts(df)
         for key in COURT_TABLES[name].keys:
-            rows = df.dropna(subset=list(key))
-            # A stated number of partitions stays, where adaptive execution would merge small ones.
-            rows = rows.repartition(parts, *key) if parts > 1 else rows
-            counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("RowCount"))
+            counts = _dealt_out(df.dropna(subset=list(key)), parts, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("RowCount"))
             frames.append(
                 counts.where(F.col("RowCount") > 1).select(
                     F.lit(name).alias("TableName"),
@@ -87,6 +94,7 @@ def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     All foreign keys that name one parent (three point at parties) are counted in one
     group-by with the parent's own keys, so a task holds each value once, not each child row.
     """
+    parts = {name: _parts(df) for name, df in tables.items()}
     children: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for name in tables:
         for col, parent, parent_col in COURT_TABLES[name].foreign_keys:
@@ -95,7 +103,8 @@ def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for parent, columns in children.items():
         values = [
-            tables[name].where(F.col(col).isNotNull()).select(F.col(col).cast("long").alias("OrphanValue"), F.lit(i).alias("source"))
+            _dealt_out(tables[name].where(F.col(col).isNotNull()), parts[name], *{COURT_TABLES[name].key_column: 0, col: 0})
+            .select(F.col(col).cast("long").alias("OrphanValue"), F.lit(i).alias("source"))
             for i, (name, col) in enumerate([parent, *columns])
         ]
         counts = reduce(DataFrame.unionByName, values).groupBy("OrphanValue").agg(

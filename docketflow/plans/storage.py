@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 from urllib.parse import quote
 
@@ -30,6 +31,8 @@ from docketflow.session import fresh_dir
 from docketflow.sources import fs
 from docketflow.sources.tables import load_tables, read_table
 
+# Hearings that one task sorts and writes, at about 130 bytes each.
+HEARINGS_PER_TASK = 1_000_000
 HEARING_STORE_SCHEMA = T.StructType(COURT_TABLES["case_hearings"].schema.fields + [T.StructField("HearingDate", T.DateType())])
 
 
@@ -63,7 +66,7 @@ def write_hearing_days(
         held = {r[0] for r in hearings.select(F.to_date("CaseStartDateTime")).distinct().collect()}
         days = (first + dt.timedelta(days=i) for i in range((last - first).days + 1))
         clear_days(spark, store_dir, "HearingDate", [d for d in days if d not in held], HEARING_STORE_SCHEMA)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(hearings.count() / HEARINGS_PER_TASK))
     (
         hearings.withColumn("HearingDate", F.to_date("CaseStartDateTime"))
         .repartitionByRange(n, "HearingDate", "CaseEventID")

@@ -36,6 +36,15 @@ def test_keys_of_large_tables_are_dealt_out_in_bounded_parts(spark, monkeypatch)
     assert [tuple(r) for r in found.collect()] == [("parties", "PartyID", "5", 3)]
 
 
+def test_rows_that_name_a_parent_are_dealt_out_by_their_own_key(spark, monkeypatch):
+    monkeypatch.setattr(audits, "KEYS_PER_TASK", 10)
+    t = tables(spark, parties=[(i, "Ana", "Ruiz") for i in range(30)], cases=[(i, f"CR-{i}", 99 if i % 2 else i, None, None) for i in range(1, 41)])
+    found = audits.orphan_keys(t)
+    plan = plan_after(found)
+    assert "hashpartitioning(PartyID" in plan and "hashpartitioning(CaseID" in plan and ", 4), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, found.collect())) == [("cases", "FirstDefendantID", k, n) for k, n in [*((k, 1) for k in range(30, 41, 2)), (99, 20)]]
+
+
 def test_a_load_counts_violations_across_all_parts(spark, scratch, monkeypatch):
     monkeypatch.setattr(audits, "KEYS_PER_TASK", 10)
     # Made-up rows: two people share a key, and one case names a person who is not there.

@@ -82,6 +82,14 @@ def test_a_stopped_rerun_is_made_up_for_by_the_next_run(spark, scratch, monkeypa
     assert rows() == before
 
 
+def test_many_hearings_are_written_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "HEARINGS_PER_TASK", 10, raising=False)
+    rows = [(k, 1) for k in range(400)]
+    storage.write_hearing_days(hearings(spark, *rows), f"{scratch}/days")
+    stored = storage.read_hearing_days(spark, f"{scratch}/days", "2031-05-01", "2031-05-01")
+    assert days(stored) == rows and len(stored.inputFiles()) > 30
+
+
 def test_a_moved_hearing_leaves_its_old_day(spark, scratch):
     store = f"{scratch}/days"
     storage.write_hearing_days(hearings(spark, (1, 1), (2, 2), (3, 9)), store)
