@@ -26,13 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.llm.arrowtext import Words, hash_words, mix, rolling_hash, split_words, text_slices
-from docketflow.session import fresh_dir
+from docketflow.session import arrow_batches, fresh_dir
 from docketflow.sources.tables import table_path
 
 ANCHOR_WORDS = 8
 BLOCK_BITS = 6  # the sketch is merged in 2**6 blocks of cells a row, whatever its size
 MIN_SKETCH_BITS = 16
 SLICE_BYTES = 1 << 20  # a slice takes about 20 times its size in memory
+BATCH_BYTES = 4 << 20  # of texts on their way from Spark to Python
 # 16 MB tell documents with repeats from others; where too many have some, all are shuffled.
 HOLDER_BITS = 27
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -200,10 +201,13 @@ def remove_repeats(docs: DataFrame, length: int = 20, max_sketch_bits: int = 29)
     are taken for copies of one document and share their removals; rows without a
     ``doc_id`` count among themselves only by what each repeats of itself.
     The two sketch rows together take at most ``2**max_sketch_bits / 4`` bytes.
+    The words are removed when the result is read; do so inside ``arrow_batches``
+    where executors have little memory.
     """
     docs = docs.select("doc_id", "text")
     table = fresh_dir(docs.sparkSession, "repeated-passages")
-    repeated_runs(docs, length, max_sketch_bits).where("doc_id is not null").write.parquet(table)
+    with arrow_batches(docs.sparkSession, BATCH_BYTES):
+        repeated_runs(docs, length, max_sketch_bits).where("doc_id is not null").write.parquet(table)
     runs = docs.sparkSession.read.parquet(table)
 
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,5 +252,8 @@ def remove_repeats(docs: DataFrame, length: int = 20, max_sketch_bits: int = 29)
 
 def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its repeated 20-word passages removed, as counts and a digest of what stays."""
-    kept = remove_repeats(spark.read.parquet(table_path(folder, "documents")))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+    table = fresh_dir(spark, "passages-left")
+    with arrow_batches(spark, BATCH_BYTES):
+        kept = remove_repeats(spark.read.parquet(table_path(folder, "documents")))
+        kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256")).write.parquet(table)
+    return spark.read.parquet(table)

@@ -66,6 +66,21 @@ def test_windows_of_many_texts_need_little_memory():
     assert peak < 30 << 20
 
 
+def test_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def bounded(batches, max_bytes):
+        for batch in batches:
+            assert batch.nbytes < 2 * substring_dedup.BATCH_BYTES
+            yield from text_slices([batch], max_bytes=max_bytes)
+
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda x: x * 1000 + F.col("id")))
+    spark.range(0, 200, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(substring_dedup, "text_slices", bounded)
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    got = substring_dedup.deduplicate_passages(spark, str(tmp_path)).agg(F.count("*"), F.sum("n_words"), F.sum("n_removed")).first()
+    assert tuple(got) == (200, 4_000_000, 0)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
+
+
 def test_rows_without_an_id_keep_their_text(spark):
     text = " ".join(map(str, range(25)))
     got = substring_dedup.remove_repeats(spark.createDataFrame([(None, text), (1, text), (1, text)], "doc_id long, text string")).collect()
